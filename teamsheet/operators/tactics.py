@@ -287,3 +287,32 @@ SELECT h.match_date, h.team_name, h.opponent,
        h.plan_offensive_focus || '-' || h.plan_defensive_style || '-' || h.plan_pace AS plan_label
 FROM h
 """
+
+
+def _duck_pick(salt: str, options: list[str], key_sql: str) -> str:
+    """DuckDB spelling of :func:`teamsheet.functions.hashing.pick` for reference SQL."""
+    opts = ", ".join(f"'{o}'" for o in options)
+    return f"[{opts}][(('0x' || substr(md5('42|{salt}|' || {key_sql}), 1, 8))::BIGINT % {len(options)}) + 1]"
+
+
+RULE_PLAN_SQL = (
+    BANDS_CTE
+    + f""",
+rates AS (
+  SELECT team_name, plan_offensive_focus, plan_defensive_style, plan_pace,
+         (count(*) FILTER (WHERE winning_team = team_name))::DOUBLE / count(*) AS win_rate
+  FROM match_history WHERE {_COMPLETE}
+  GROUP BY team_name, plan_offensive_focus, plan_defensive_style, plan_pace),
+j AS (
+  SELECT b.*, coalesce(r.win_rate, 0.0) AS win_rate FROM bands b LEFT JOIN rates r
+    ON r.team_name = b.team_name AND r.plan_offensive_focus = b.offensive_focus
+   AND r.plan_defensive_style = b.defensive_style AND r.plan_pace = b.pace)
+SELECT team_name, match_date,
+       CASE WHEN win_rate < 0.3 THEN 'Medium' ELSE offensive_focus END AS offensive_focus,
+       CASE WHEN win_rate < 0.3 THEN 'Balanced' ELSE defensive_style END AS defensive_style,
+       CASE WHEN win_rate < 0.3 THEN 'Normal' ELSE pace END AS pace,
+       win_rate::DOUBLE AS win_rate,
+       {_duck_pick("formation", FORMATION_NAMES, "team_name || '|' || strftime(match_date, '%Y-%m-%d')")} AS formation
+FROM j
+"""
+)
