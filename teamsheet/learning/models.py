@@ -12,7 +12,13 @@ import json
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+import numpy as np
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    GBTClassifier,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +26,7 @@ from pyspark.sql import types as T
 
 from teamsheet.functions.constants import SELECTION_FEATURES
 from teamsheet.learning.neighbours import oversample_minority
-from teamsheet.learning.prep import PrincipalComponents
+from teamsheet.learning.prep import PrincipalComponents, Standardizer
 
 SEED = 42
 FAMILIES = ["random_forest", "gradient_boosting", "stochastic_boosting"]
@@ -123,6 +129,34 @@ class SelectionModel:
             "probability", F.col("_p")
         ).drop("_p").withColumn("prediction", F.when(F.col("probability") > 0.5, 1.0).otherwise(0.0))
 
+    def save(self, path: str) -> None:
+        """Save the fitted preparation and classifier under ``path``."""
+        spark = SparkSession.getActiveSession()
+        meta = {
+            "family": self.family,
+            "params": self.params,
+            "features": self.features,
+            "means": self.prep.standardizer.means,
+            "sds": self.prep.standardizer.sds,
+            "eigenvalues": [float(v) for v in self.prep.eigenvalues],
+            "vectors": [[float(x) for x in row] for row in self.prep.vectors],
+            "k": self.prep.k,
+        }
+        spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(
+            f"{path}/meta"
+        )
+        self.model.write().overwrite().save(f"{path}/classifier")
+
+    @staticmethod
+    def load(path: str) -> SelectionModel:
+        """Load a model saved with :meth:`save`."""
+        spark = SparkSession.getActiveSession()
+        meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
+        std = Standardizer(meta["features"], meta["means"], meta["sds"])
+        prep = PrincipalComponents(std, np.array(meta["eigenvalues"]), np.array(meta["vectors"]), meta["k"])
+        loader = RandomForestClassificationModel if meta["family"] == "random_forest" else GBTClassificationModel
+        return SelectionModel(meta["family"], meta["params"], prep, loader.load(f"{path}/classifier"), meta["features"])
+
 
 def accuracy(scored: DataFrame) -> float:
     row = scored.agg(F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("a")).first()
@@ -205,3 +239,4 @@ def grid_search(
         scores = list(pool.map(lambda fp: prepared.cv_accuracy(*fp), points))
     rows = [grid_row(fam, p, s) for (fam, p), s in zip(points, scores)]
     return spark.createDataFrame(rows, GRID_SCHEMA)
+
