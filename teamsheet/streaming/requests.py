@@ -40,14 +40,12 @@ def run_request_validation(
     spark: SparkSession, source: str, appearances: DataFrame, checkpoint: str, out_dir: str
 ) -> None:
     """Validate every arrived request; accepted and rejected requests go to separate logs."""
-    counts = fixture_counts(appearances).checkpoint(eager=True)
+    counts = fixture_counts(appearances)
     checked = checked_requests(read_feed_stream(spark, source, REQUESTS), counts)
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         write_batch(batch.where("accepted"), batch_id, f"{out_dir}/accepted")
         write_batch(batch.where("NOT accepted"), batch_id, f"{out_dir}/rejected")
-        batch.unpersist()
 
     query = (
         checked.writeStream.outputMode("append")
@@ -80,15 +78,13 @@ def run_request_lineups(
     from teamsheet.plans.selection import model_squads
 
     model = SelectionModel.load(model_dir)
-    counts = fixture_counts(tables.appearances).checkpoint(eager=True)
+    counts = fixture_counts(tables.appearances)
     checked = checked_requests(read_feed_stream(spark, source, REQUESTS), counts)
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         write_batch(batch.where("NOT accepted").select(*REQUEST_KEY, "reason"), batch_id, f"{out_dir}/rejected")
         valid = batch.where("accepted").select(*REQUEST_KEY)
         write_batch(model_squads(tables, model, valid), batch_id, f"{out_dir}/squads")
-        batch.unpersist()
 
     query = (
         checked.writeStream.outputMode("append")
