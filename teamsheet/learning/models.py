@@ -29,6 +29,16 @@ from teamsheet.learning.neighbours import oversample_minority
 from teamsheet.learning.prep import PrincipalComponents, Standardizer
 
 SEED = 42
+
+# Training rows per partition handed to MLlib; small training sets stay in few
+# partitions so each boosting round runs few tasks.
+ROWS_PER_PARTITION = 200_000
+
+
+def sized(df: DataFrame) -> DataFrame:
+    """Repartition a training design to about ROWS_PER_PARTITION rows per partition."""
+    n = df.count()
+    return df.repartition(max(1, -(-n // ROWS_PER_PARTITION)))
 FAMILIES = ["random_forest", "gradient_boosting", "stochastic_boosting"]
 
 # Default settings of each family when no grid search is run.
@@ -90,7 +100,7 @@ def make_classifier(family: str, params: dict, seed: int = SEED, max_bins: int =
         featureSubsetStrategy="all" if col >= 1.0 else str(col),
         seed=seed,
         maxBins=max_bins,
-        checkpointInterval=-1,
+        checkpointInterval=10,
     )
 
 
@@ -116,8 +126,8 @@ class SelectionModel:
         train = oversample_minority(rows, features=features) if oversample else rows
         train = train.checkpoint(eager=True)
         prep = PrincipalComponents.fit(train, list(features))
-        design = train.select(F.col("label").cast("double").alias("label"), prep.vector().alias("features"))
-        model = make_classifier(family, params).fit(design)
+        design = sized(train.select(F.col("label").cast("double").alias("label"), prep.vector().alias("features")))
+        model = make_classifier(family, params).fit(design.checkpoint(eager=True))
         return cls(family, params, prep, model, list(features))
 
     def score(self, rows: DataFrame) -> DataFrame:
@@ -209,7 +219,7 @@ class PreparedFolds:
             valid = folds.where(F.col("fold") == f).select("name", *features, "label")
             bal = oversample_minority(train, features=features).checkpoint(eager=True)
             prep = PrincipalComponents.fit(bal, list(features))
-            design = bal.select("label", prep.vector().alias("features")).checkpoint(eager=True)
+            design = sized(bal.select("label", prep.vector().alias("features"))).checkpoint(eager=True)
             vdesign = valid.select("label", prep.vector().alias("features")).checkpoint(eager=True)
             self.parts.append((design, vdesign))
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from teamsheet.functions.joins import broadcast_if_bounded
 from teamsheet.functions.scores import anti_action
 from teamsheet.operators.fixtures import VALID_REQUESTS_CTE, valid_requests
 from teamsheet.sources.schemas import SKILLS
@@ -22,8 +21,12 @@ def listed_names(listing: DataFrame) -> DataFrame:
 
 
 def requested_roster(valid: DataFrame, roster: DataFrame) -> DataFrame:
-    """Roster rows of each valid request's team, one copy per request."""
-    return roster.join(broadcast_if_bounded(valid), "team_name", "inner")
+    """Roster rows of each valid request's team, one copy per request.
+
+    ``valid`` comes from :func:`valid_requests`, which hints it for broadcast
+    only when its size bound is proven.
+    """
+    return roster.join(valid, "team_name", "inner")
 
 
 def eligible_rows(request_roster: DataFrame, substitutes: DataFrame, warmups: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from teamsheet.functions.joins import broadcast_if_bounded
+from teamsheet.functions.joins import broadcast_if_bounded, is_bounded
 
 REQUEST_KEY = ["team_name", "match_date"]
 
@@ -20,32 +20,44 @@ def request_keys(requests: DataFrame) -> DataFrame:
     return requests.select(*REQUEST_KEY).distinct()
 
 
-def validate_requests(requests: DataFrame, appearances: DataFrame) -> DataFrame:
+def validate_requests(requests: DataFrame, appearances: DataFrame, hint_small: bool | None = None) -> DataFrame:
     """Every distinct request with its fixture row count, accepted flag and reject reason.
 
-    The appearances scan keeps only the two key columns; the (size-checked)
-    request keys are broadcast so the feed is filtered and counted map-side,
-    and only one partial count per request and task crosses the shuffle.
+    The appearances scan keeps only the two key columns; the request keys,
+    once their size is checked, are broadcast so the feed is filtered and
+    counted map-side, and only one partial count per request and task
+    crosses the shuffle. With ``hint_small`` the result (a subset of the
+    request keys, so within the same bound) carries a broadcast hint too.
     """
     keys = request_keys(requests)
+    small = is_bounded(keys) if hint_small is None else hint_small
+    probe = F.broadcast(keys) if small else keys
     counts = (
         appearances.select(*REQUEST_KEY)
-        .join(broadcast_if_bounded(keys), REQUEST_KEY, "inner")
+        .join(probe, REQUEST_KEY, "inner")
         .groupBy(*REQUEST_KEY)
         .agg(F.count(F.lit(1)).alias("fixture_rows"))
     )
     rows = F.coalesce(F.col("fixture_rows"), F.lit(0)).cast("bigint")
-    return keys.join(counts, REQUEST_KEY, "left").select(
+    out = keys.join(counts, REQUEST_KEY, "left").select(
         *REQUEST_KEY,
         rows.alias("fixture_rows"),
         (rows > 0).alias("accepted"),
         F.when(rows > 0, F.lit(None).cast("string")).otherwise(F.lit("no_fixture")).alias("reason"),
     )
+    return out
 
 
 def valid_requests(requests: DataFrame, appearances: DataFrame) -> DataFrame:
-    """The distinct requests that name a real fixture."""
-    return validate_requests(requests, appearances).where("accepted").select(*REQUEST_KEY)
+    """The distinct requests that name a real fixture.
+
+    When the request keys are within the broadcast bound, the result is
+    hinted for broadcast: it is a subset of those keys, so the bound holds.
+    """
+    keys = request_keys(requests)
+    small = is_bounded(keys)
+    valid = validate_requests(requests, appearances, small).where("accepted").select(*REQUEST_KEY)
+    return F.broadcast(valid) if small else valid
 
 
 def rejected_requests(requests: DataFrame, appearances: DataFrame) -> DataFrame:
