@@ -148,3 +148,31 @@ FROM roster ro
 LEFT JOIN stats s ON s.player_name = ro.name
 LEFT JOIN freq f ON f.team_name = ro.team_name AND f.player_name = ro.name
 """
+
+
+def _duck_drawn_rating(name_sql: str) -> str:
+    """DuckDB spelling of :func:`drawn_coach_rating` for reference SQL."""
+    return f"(1 + (('0x' || substr(md5('42|coach_rating|' || {name_sql}), 1, 8))::BIGINT % 4))"
+
+
+COACH_RATING_RESOLUTION_SQL = f"""
+WITH names AS (SELECT DISTINCT name FROM roster WHERE name IS NOT NULL),
+ov AS (SELECT name, max(coach_rating) AS r FROM coach_overrides WHERE name IS NOT NULL GROUP BY name),
+st AS (SELECT name, max(coach_rating) AS r FROM training WHERE coach_rating IS NOT NULL GROUP BY name)
+SELECT n.name, coalesce(ov.r, st.r, {_duck_drawn_rating("n.name")})::BIGINT AS coach_rating,
+       CASE WHEN ov.r IS NOT NULL THEN 'override' WHEN st.r IS NOT NULL THEN 'stored' ELSE 'drawn' END
+         AS rating_source
+FROM names n LEFT JOIN ov ON ov.name = n.name LEFT JOIN st ON st.name = n.name
+"""
+
+SELECTION_TRAINING_TABLE_SQL = f"""
+WITH stats AS (
+  SELECT player_name, avg(goals) AS g, avg(assists) AS a FROM appearances
+  WHERE player_name IS NOT NULL GROUP BY player_name),
+ov AS (SELECT name, max(coach_rating) AS r FROM coach_overrides WHERE name IS NOT NULL GROUP BY name)
+SELECT t.name, t.power, t.match_frequency, t.experience, t.defensive_skill, t.offensive_skill,
+       coalesce(s.g, 0)::DOUBLE AS avg_goals, coalesce(s.a, 0)::DOUBLE AS avg_assists,
+       coalesce(ov.r, t.coach_rating, {_duck_drawn_rating("t.name")})::BIGINT AS coach_rating,
+       t.selected::DOUBLE AS label
+FROM training t LEFT JOIN stats s ON s.player_name = t.name LEFT JOIN ov ON ov.name = t.name
+"""

@@ -87,3 +87,17 @@ SELECT training_rows, positive_rows, negative_rows, valid_position_rows, history
        history_rows >= 10 AS plan_model_ok, valid_position_rows >= 10 AS position_model_ok
 FROM t, h
 """
+
+
+def source_quality_sql(tables: dict[str, list[str]]) -> str:
+    """Reference SQL of :func:`source_quality_profile` for tables given as name -> columns."""
+    parts = []
+    for table, cols in tables.items():
+        for c in cols:
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS row_count, "
+                f"(count(*) - count({c}))::BIGINT AS null_count, count(DISTINCT {c}::VARCHAR)::BIGINT AS distinct_count, "
+                f"(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})))::BIGINT AS repeated_rows "
+                f"FROM {table}"
+            )
+    return "\nUNION ALL\n".join(parts) + "\n"

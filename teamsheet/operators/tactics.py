@@ -316,3 +316,25 @@ SELECT team_name, match_date,
 FROM j
 """
 )
+
+
+_ROW_KEY_SQL = " || '|' || ".join(
+    f"coalesce({c}::VARCHAR, '∅')"
+    for c in [
+        "strftime(match_date, '%Y-%m-%d')", "team_name", "opponent", "plan_offensive_focus", "plan_defensive_style",
+        "plan_pace", "selected_players", "winning_team", "goals_scored", "assists_made", "yellow_cards_received",
+        "red_cards_received",
+    ]
+)
+
+PLAN_LABEL_CODEC_SQL = f"""
+WITH l AS (
+  SELECT match_date, team_name, opponent, plan_offensive_focus, plan_defensive_style, plan_pace,
+         {_duck_pick("history_formation", FORMATION_NAMES, _ROW_KEY_SQL)} AS formation
+  FROM match_history WHERE {_COMPLETE})
+SELECT match_date, team_name, opponent,
+       plan_offensive_focus || '-' || plan_defensive_style || '-' || plan_pace || '-' || formation AS plan_label,
+       plan_offensive_focus AS decoded_offensive_focus, plan_defensive_style AS decoded_defensive_style,
+       plan_pace AS decoded_pace, formation AS decoded_formation
+FROM l
+"""

@@ -9,7 +9,7 @@ from teamsheet.learning import metrics
 from teamsheet.operators import appearance_stats, features, fixtures, quality, tactics
 from teamsheet.session import work_dir
 from teamsheet.sources import files
-from teamsheet.sources.schemas import MATCH_HISTORY
+from teamsheet.sources.schemas import MATCH_HISTORY, TABLES
 from teamsheet.sources.tables import Tables
 
 
@@ -113,3 +113,8 @@ def plan_label_codec_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return h.where(" OR ".join(f"{c} IS NULL" for c in tactics.PLAN_COLUMNS)).withColumn(
         "reason", F.lit("incomplete_plan")
     )
+
+
+SOURCE_QUALITY_PROFILE_SQL = quality.source_quality_sql(
+    {name: [f.name for f in TABLES[name].fields] for name in SOURCE_TABLES}
+)

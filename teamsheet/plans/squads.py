@@ -201,3 +201,19 @@ def coach_rating_resolution(spark: SparkSession, base_dir: str) -> DataFrame:
 def training_position_cleanup(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
     return positions.training_position_cleanup(t.training, t.positions)
+
+
+FORMATION_ASSIGNMENT_SQL = (
+    positions.dealt_slots_sql(tactics.RULE_PLAN_SQL)
+    + """SELECT d.team_name, d.match_date, d.formation, d.slot, s.position_code, s.position_name, d.lineup_rank, d.name
+FROM dealt d JOIN slots s ON s.formation = d.formation AND s.slot = d.slot
+"""
+)
+
+RULE_SQUAD_SELECTION_SQL = (
+    positions.dealt_slots_sql(tactics.RULE_PLAN_SQL)
+    + """SELECT d.team_name, d.match_date, d.lineup_rank, d.name, d.total_performance_score, d.offensive_focus,
+       d.defensive_style, d.pace, d.formation, d.slot, s.position_name AS position
+FROM dealt d JOIN slots s ON s.formation = d.formation AND s.slot = d.slot
+"""
+)
