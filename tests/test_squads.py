@@ -155,3 +155,19 @@ def test_plan_label_codec_keeps_hyphenated_formation(spark):
     r = got[0]
     assert r.plan_label == f"High-Passive-Slow-{r.decoded_formation}"
     assert r.decoded_formation in ("4-3-3", "4-4-2", "3-5-2")
+
+
+def test_distributed_rank_equals_row_number(spark):
+    from pyspark.sql import Window
+
+    from teamsheet.functions.ranking import distributed_rank
+
+    rng = np.random.default_rng(11)
+    # One hot group with most rows, a few small ones, ties and nulls in the order column.
+    rows = [("hot", int(v) if v % 17 else None, f"n{i}") for i, v in enumerate(rng.integers(0, 50, size=3000))]
+    rows += [(f"g{i % 7}", int(i % 5), f"m{i}") for i in range(60)]
+    df = spark.createDataFrame(rows, "g string, v long, name string")
+    order = [F.col("v").desc(), F.col("name").asc()]
+    got = distributed_rank(df, ["g"], order, "r").select("g", "name", "r")
+    want = df.withColumn("r", F.row_number().over(Window.partitionBy("g").orderBy(*order))).select("g", "name", "r")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
