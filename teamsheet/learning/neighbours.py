@@ -91,7 +91,12 @@ def distinct_vector_neighbours(vectors: DataFrame, k: int, n_features: int, appr
         ).where(F.col("vid") != F.col("nb_vid"))
         cand = cand.withColumn("distance", _distance("vec", "nb_vec", n_features))
         w = Window.partitionBy("vid").orderBy("distance", "nb_vid")
-        top = cand.withColumn("nb_rank", F.row_number().over(w).cast("bigint")).where(F.col("nb_rank") <= F.col("needed"))
+        # A literal bound lets Spark keep only k candidates per vector in each task (group limit).
+        top = (
+            cand.withColumn("nb_rank", F.row_number().over(w).cast("bigint"))
+            .where(F.col("nb_rank") <= F.lit(k))
+            .where(F.col("nb_rank") <= F.col("needed"))
+        )
         per_vid = Window.partitionBy("vid")
         bound = F.lit(approximation * r * min_width)
         resolved = F.lit(full) | (

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from teamsheet.functions.constants import SELECTION_FEATURES
 from teamsheet.functions.hashing import key_hash
 
-# Ordered hash-range buckets per class when ranking; 2^BUCKET_BITS of them.
-BUCKET_BITS = 6
+# Rows per ordered hash-range bucket aimed at when ranking (each bucket is sorted in one task).
+BUCKET_ROWS = 1_000_000
 
 
 # Copies of one row are regenerated in chunks of this size, each chunk in its own task.
@@ -57,11 +57,10 @@ def shuffle_rank(df: DataFrame, salt: str, by: list[str] | None = None, content:
     """
     by = by or []
     content = content or [c for c in df.columns if c not in by]
-    numbered = with_copy_numbers(df.select(*dict.fromkeys([*by, *content])))
+    numbered = with_copy_numbers(df.select(*dict.fromkeys([*by, *content]))).checkpoint(eager=True)
+    bits = min(24, max(6, math.ceil(math.log2(max(1, numbered.count()) / BUCKET_ROWS + 1))))
     key = key_hash(salt, *[F.col(c) for c in content], F.col("copy_no"))
-    numbered = numbered.withColumn("_key", key).withColumn(
-        "_bucket", F.shiftright(F.col("_key"), 32 - BUCKET_BITS)
-    )
+    numbered = numbered.withColumn("_key", key).withColumn("_bucket", F.shiftright(F.col("_key"), 32 - bits))
     sizes = numbered.groupBy(*by, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
     w_before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.withColumn("_start", F.coalesce(F.sum("_size").over(w_before), F.lit(0))).drop("_size")
