@@ -87,7 +87,7 @@ def squad_selection(spark: SparkSession, base_dir: str, out_dir: str | None = No
     model = models.SelectionModel.fit(learning_jobs.selection_rows(t), "random_forest")
     squads = model_squads(t, model)
     squads.write.mode("overwrite").partitionBy("match_date").parquet(f"{out}/squads")
-    written = spark.read.parquet(f"{out}/squads").select(*SQUAD_COLUMNS)
+    written = spark.read.schema(squads.schema).parquet(f"{out}/squads").select(*SQUAD_COLUMNS)
     lines = reports.report_lines(written, F.col("selection_probability"))
     export_reports(spark, lines, f"{out}/reports")
     return written
