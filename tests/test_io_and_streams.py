@@ -93,3 +93,16 @@ def test_merge_equals_recompute_and_is_idempotent(spark, scratch):
     got = sorted(map(tuple, merge.stored_stats(spark, store).collect()))
     want = sorted(map(tuple, player_appearance_stats(old.unionByName(new)).collect()))
     assert got == want
+
+
+def test_schema_mismatch_is_reported(spark, scratch):
+    import pytest
+
+    from teamsheet.sources.tables import SchemaMismatch, read_table
+
+    # A roster file whose power column was delivered as text.
+    spark.createDataFrame([("A", "Ann", "Forward", "70", 1, 1, 1, 1, 1)],
+                          "team_name string, name string, position string, power string, speed long, stamina long, "
+                          "agility long, defensive_skill long, offensive_skill long").write.parquet(f"{scratch}/roster.parquet")
+    with pytest.raises(SchemaMismatch):
+        read_table(spark, scratch, "roster")
