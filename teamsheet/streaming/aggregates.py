@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from teamsheet.operators.appearance_stats import stats_from_sums
 from teamsheet.sources.schemas import APPEARANCES, MATCH_HISTORY
 from teamsheet.streaming.sinks import current_rows, write_batch
+from teamsheet.streaming.state import state_partitions
 
 
 def read_feed_stream(spark: SparkSession, source: str, schema, files_per_batch: int = 1) -> DataFrame:
@@ -27,13 +28,14 @@ def read_feed_stream(spark: SparkSession, source: str, schema, files_per_batch:
 
 
 def _run(aggregated: DataFrame, checkpoint: str, table_dir: str) -> None:
-    query = (
-        aggregated.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: write_batch(batch, batch_id, table_dir))
-        .trigger(availableNow=True)
-        .start()
-    )
+    with state_partitions(aggregated.sparkSession):
+        query = (
+            aggregated.writeStream.outputMode("update")
+            .option("checkpointLocation", checkpoint)
+            .foreachBatch(lambda batch, batch_id: write_batch(batch, batch_id, table_dir))
+            .trigger(availableNow=True)
+            .start()
+        )
     query.awaitTermination()
 
 

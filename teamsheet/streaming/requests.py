@@ -17,6 +17,7 @@ from teamsheet.sources.schemas import REQUESTS
 from teamsheet.sources.tables import Tables
 from teamsheet.streaming.aggregates import read_feed_stream
 from teamsheet.streaming.sinks import appended_rows, write_batch
+from teamsheet.streaming.state import state_partitions
 
 
 def fixture_counts(appearances: DataFrame) -> DataFrame:
@@ -47,13 +48,14 @@ def run_request_validation(
         write_batch(batch.where("accepted"), batch_id, f"{out_dir}/accepted")
         write_batch(batch.where("NOT accepted"), batch_id, f"{out_dir}/rejected")
 
-    query = (
-        checked.writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(route)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with state_partitions(spark):
+        query = (
+            checked.writeStream.outputMode("append")
+            .option("checkpointLocation", checkpoint)
+            .foreachBatch(route)
+            .trigger(availableNow=True)
+            .start()
+        )
     query.awaitTermination()
 
 
@@ -86,11 +88,12 @@ def run_request_lineups(
         valid = batch.where("accepted").select(*REQUEST_KEY)
         write_batch(model_squads(tables, model, valid), batch_id, f"{out_dir}/squads")
 
-    query = (
-        checked.writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(route)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with state_partitions(spark):
+        query = (
+            checked.writeStream.outputMode("append")
+            .option("checkpointLocation", checkpoint)
+            .foreachBatch(route)
+            .trigger(availableNow=True)
+            .start()
+        )
     query.awaitTermination()
