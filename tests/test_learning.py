@@ -134,3 +134,33 @@ def test_forest_beats_majority_on_learnable_label(spark):
 
 def test_grid_sizes():
     assert [len(models.family_grid(f)) for f in models.FAMILIES] == [27, 27, 108]
+
+
+def test_grid_leaderboard_and_scoring_paths(spark, monkeypatch):
+    """The grid-search path end to end, with one small point per family to keep the test short."""
+    import os
+
+    from teamsheet.plans import learning as learning_jobs
+    from teamsheet.plans import selection
+    from tests.conftest import data_root
+
+    small = {
+        "random_forest": [{"trees": 5, "max_depth": 3, "min_rows_per_leaf": 2}],
+        "gradient_boosting": [{"trees": 3, "max_depth": 2, "learning_rate": 0.1}],
+        "stochastic_boosting": [{"trees": 3, "max_depth": 2, "learning_rate": 0.1, "row_subsample": 0.8,
+                                 "column_subsample": 0.8}],
+    }
+    monkeypatch.setattr(models, "family_grid", lambda family: small[family])
+    monkeypatch.setattr(learning_jobs, "_GRIDS", {})
+    base = os.path.join(data_root(), "sf0.001")
+    grid = learning_jobs.selection_grid_search(spark, base).collect()
+    assert len(grid) == 3 and all(0.0 <= r.cv_accuracy <= 1.0 for r in grid)
+    assert [r.row_subsample for r in grid] == [None, 1.0, 0.8]
+    board = learning_jobs.model_family_leaderboard(spark, base).collect()
+    assert sum(r.chosen for r in board) == 1
+    chosen = [r for r in board if r.chosen][0]
+    assert 0.0 <= chosen.holdout_accuracy <= 1.0
+    report = {r.class_label: r for r in learning_jobs.selection_model_evaluation(spark, base).collect()}
+    assert set(report) == {"0", "1", "accuracy", "macro avg", "weighted avg"}
+    scores = selection.eligible_player_scoring(spark, base).collect()
+    assert scores and all(0.0 <= r.selection_probability <= 1.0 for r in scores)
