@@ -73,18 +73,25 @@ def model_squads(t: Tables, model: models.SelectionModel, valid: DataFrame | Non
     )
 
 
-def squad_selection(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def squad_selection(
+    spark: SparkSession,
+    base_dir: str,
+    out_dir: str | None = None,
+    family: str = "random_forest",
+    params: dict | None = None,
+) -> DataFrame:
     """End-to-end selection for every request.
 
     Reads the feeds with declared schemas, writes rejected requests, trains
-    the selection model once, writes the squads (line-up, plan and position
-    per player) and one text report per request, and returns the squads as
-    written.
+    the selection model once (by default a 100-tree forest; pass the
+    leaderboard's ``family`` and ``params`` to use a tuned model), writes the
+    squads (line-up, plan and position per player) and one text report per
+    request, and returns the squads as written.
     """
     t = _tables(spark, base_dir)
     out = out_dir or work_dir(spark, "squad-selection")
     rejected_requests(t.requests, t.appearances).write.mode("overwrite").parquet(f"{out}/rejected")
-    model = models.SelectionModel.fit(learning_jobs.selection_rows(t), "random_forest")
+    model = models.SelectionModel.fit(learning_jobs.selection_rows(t), family, params)
     squads = model_squads(t, model)
     squads.write.mode("overwrite").partitionBy("match_date").parquet(f"{out}/squads")
     written = spark.read.schema(squads.schema).parquet(f"{out}/squads").select(*SQUAD_COLUMNS)

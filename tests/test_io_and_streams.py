@@ -14,6 +14,7 @@ from tests.helpers import D1, D2, appearance, appearances, frame
 
 
 def test_csv_round_trip_keeps_commas_spaces_and_nulls(spark, scratch):
+    # Made-up history rows with awkward text: accents, commas, edge spaces, empty text and nulls.
     rows = [
         (D1, "Équipe A", "B", "High", None, "Slow", "Ann Lee, Bob,  Cy ", None, 1, 2, None, 0),
         (D2, " Lead space", "B", "", "Passive", "Fast", None, "B", 0, None, 1, 0),
