@@ -118,3 +118,9 @@ def plan_label_codec_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 SOURCE_QUALITY_PROFILE_SQL = quality.source_quality_sql(
     {name: [f.name for f in TABLES[name].fields] for name in SOURCE_TABLES}
 )
+
+
+PLAN_LABEL_CODEC_REJECTS_SQL = """
+SELECT *, 'incomplete_plan' AS reason FROM match_history
+WHERE plan_offensive_focus IS NULL OR plan_defensive_style IS NULL OR plan_pace IS NULL
+"""
