@@ -144,11 +144,11 @@ def minority_neighbours(
         "member_no", F.coalesce(F.col("member_no"), F.lit(k + 2).cast("bigint"))
     )
     weights = mrows.groupBy("vec").agg(F.count(F.lit(1)).alias("weight"))
+    # vid: the smallest row id among a vector's members, unique per distinct vector.
     vectors = (
         first.groupBy("vec")
-        .agg(F.sort_array(F.collect_list(F.struct("member_no", "name"))).alias("_m"))
+        .agg(F.sort_array(F.collect_list(F.struct("member_no", "name"))).alias("_m"), F.min("rid").alias("vid"))
         .join(weights, "vec", "inner")
-        .withColumn("vid", F.xxhash64("vec"))
     )
     vectors = vectors.withColumn("needed", F.greatest(F.lit(k) - (F.col("weight") - 1), F.lit(0)).cast("bigint"))
     vectors = vectors.checkpoint(eager=True)
