@@ -132,12 +132,13 @@ class SelectionModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``probability`` of label 1 and ``prediction`` (1 when probability > 0.5)."""
-        design = rows.withColumn("features", self.prep.vector())
-        scored = self.model.transform(design)
-        prob = vector_to_array(F.col("probability"))[1]
-        return scored.withColumn("_p", prob).drop("features", "rawPrediction", "probability", "prediction").withColumn(
-            "probability", F.col("_p")
-        ).drop("_p").withColumn("prediction", F.when(F.col("probability") > 0.5, 1.0).otherwise(0.0))
+        scored = self.model.transform(rows.withColumn("features", self.prep.vector()))
+        positive = vector_to_array(F.col("probability"))[1]
+        return scored.select(
+            *rows.columns,
+            positive.alias("probability"),
+            F.when(positive > 0.5, 1.0).otherwise(0.0).alias("prediction"),
+        )
 
     def save(self, path: str) -> None:
         """Save the fitted preparation and classifier under ``path``."""
