@@ -13,6 +13,7 @@ rows) into one task:
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -108,7 +109,7 @@ def shuffled_folds(rows: DataFrame, k: int = 3, salt: str = "shuffled_folds") ->
 def holdout_split(rows: DataFrame, test_share: float = 0.2, salt: str = "holdout_split") -> DataFrame:
     """Add ``is_test``: exactly ceil(test_share * n) rows in a reproducible shuffle."""
     n = rows.count()
-    n_test = math.ceil(test_share * n - 1e-9)
+    n_test = math.ceil(Fraction(str(test_share)) * n)
     ranked = shuffle_rank(rows, salt)
     return ranked.withColumn("is_test", F.col("shuffle_rank") <= n_test).drop("shuffle_rank")
 
