@@ -35,10 +35,16 @@ SEED = 42
 ROWS_PER_PARTITION = 200_000
 
 
-def sized(df: DataFrame) -> DataFrame:
-    """Repartition a training design to about ROWS_PER_PARTITION rows per partition."""
+def ordered(df: DataFrame) -> DataFrame:
+    """Training rows in a fixed layout: about ROWS_PER_PARTITION rows per partition, placed by a
+    hash of their content and sorted within each partition.
+
+    MLlib's bagging and subsampling draw per row in partition order, so a fixed
+    layout makes a seeded fit reproducible; identical rows are interchangeable.
+    """
     n = df.count()
-    return df.repartition(max(1, -(-n // ROWS_PER_PARTITION)))
+    cols = [F.col(c) for c in df.columns]
+    return df.repartition(max(1, -(-n // ROWS_PER_PARTITION)), *cols).sortWithinPartitions(*cols)
 FAMILIES = ["random_forest", "gradient_boosting", "stochastic_boosting"]
 
 # Default settings of each family when no grid search is run.
@@ -126,7 +132,7 @@ class SelectionModel:
         train = oversample_minority(rows, features=features) if oversample else rows
         train = train.checkpoint(eager=True)
         prep = PrincipalComponents.fit(train, list(features))
-        design = sized(train.select(F.col("label").cast("double").alias("label"), prep.vector().alias("features")))
+        design = ordered(train).select(F.col("label").cast("double").alias("label"), prep.vector().alias("features"))
         model = make_classifier(family, params).fit(design.checkpoint(eager=True))
         return cls(family, params, prep, model, list(features))
 
@@ -220,7 +226,7 @@ class PreparedFolds:
             valid = folds.where(F.col("fold") == f).select("name", *features, "label")
             bal = oversample_minority(train, features=features).checkpoint(eager=True)
             prep = PrincipalComponents.fit(bal, list(features))
-            design = sized(bal.select("label", prep.vector().alias("features"))).checkpoint(eager=True)
+            design = ordered(bal).select("label", prep.vector().alias("features")).checkpoint(eager=True)
             vdesign = valid.select("label", prep.vector().alias("features")).checkpoint(eager=True)
             self.parts.append((design, vdesign))
 
