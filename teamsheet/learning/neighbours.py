@@ -107,7 +107,8 @@ def distinct_vector_neighbours(vectors: DataFrame, k: int, n_features: int, appr
         done.append(finished)
         if full:
             break
-        pending = pending.join(finished.select("vid").distinct(), "vid", "left_anti").checkpoint(eager=True)
+        # Both inputs are checkpointed, so the remaining vectors keep a short lineage.
+        pending = pending.join(finished.select("vid").distinct(), "vid", "left_anti")
         if pending.isEmpty():
             break
         r *= 2
