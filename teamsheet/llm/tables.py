@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from teamsheet.session import work_dir
 
 
-def written(rows: DataFrame, name: str) -> DataFrame:
+def written(rows: DataFrame, name: str, options: dict[str, object] | None = None) -> DataFrame:
     """Writes rows as Parquet under the shared checkpoint folder and reads them back.
 
     This cuts the lineage and lets several later steps read the result. It survives lost
     executors. The files stay for as long as the checkpoint folder is kept.
     """
     path = f"{work_dir(rows.sparkSession, name)}/rows"
-    rows.write.parquet(path)
+    rows.write.options(**(options or {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
