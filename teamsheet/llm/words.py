@@ -52,10 +52,11 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, bounds - bounds[0]
 
 
-def hashed_words(column: pa.Array, separators: bytes = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
+def hashed_words(column: pa.Array, separators: bytes = WHITE_SPACE, leading: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word in order, and each text's first word (one more entry than texts).
 
-    Null and empty texts have no words. Words end at separators and at the end of a text.
+    Null and empty texts have no words. Words end at separators and at the end of a text. With
+    ``leading``, only so many bytes from the start of each word are hashed.
     """
     raw, bounds = text_bytes(column)
     table = np.frombuffer(folding_table(separators), np.uint8)
@@ -71,6 +72,8 @@ def hashed_words(column: pa.Array, separators: bytes = WHITE_SPACE) -> tuple[np.
         joins = np.concatenate(([False], joins, [False]))
         starts = np.flatnonzero(inside & ~joins[:-1])
         ends = np.flatnonzero(inside & ~joins[1:]) + 1
+        if leading:
+            ends = np.minimum(ends, starts + leading)
         up, down = _power_tables(end - at)
         sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((folded + np.uint64(1)) * up[: end - at])))
         hashes.append(mixed((sums[ends] - sums[starts]) * down[starts]))
@@ -93,13 +96,13 @@ def _segment_end(raw: np.ndarray, table: np.ndarray, firsts: np.ndarray, at: int
     return len(raw)
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """Cuts batches so that each holds about most_bytes of text at most, or a single row."""
+def slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 8 << 20, most_rows: int = 20_000) -> Iterator[pa.RecordBatch]:
+    """Cuts batches so that each holds at most most_rows rows and most_bytes of text, or a single row."""
     for batch in batches:
         sizes = np.cumsum(np.diff(text_bytes(batch.column(column))[1]))
         start = 0
         while start < batch.num_rows:
             done = sizes[start - 1] if start else 0
-            end = max(start + 1, int(np.searchsorted(sizes, done + most_bytes, "right")))
+            end = min(start + most_rows, max(start + 1, int(np.searchsorted(sizes, done + most_bytes, "right"))))
             yield batch.slice(start, end - start)
             start = end
