@@ -41,3 +41,11 @@ def with_possible(rows: DataFrame, key: str, bloom: DataFrame, flag: str, blocks
         .withColumn(flag, F.coalesce(F.col("_mask").bitwiseAND(_bits(F.col(key))) == _bits(F.col(key)), F.lit(False)) & F.col(key).isNotNull())
         .drop("_at", "_block", "_mask")
     )
+
+
+def without(rows: DataFrame, key: str, unwanted: DataFrame) -> DataFrame:
+    """The rows whose key is not in the one column of ``unwanted``. Rows that the filter clears are not moved."""
+    gone = unwanted.toDF("_gone")
+    flagged = with_possible(rows, key, bloom_filter(gone, "_gone"), "_possible")
+    suspects = flagged.where("_possible").join(gone.distinct(), F.col(key) == F.col("_gone"), "left_anti")
+    return flagged.where("not _possible").union(suspects).drop("_possible")

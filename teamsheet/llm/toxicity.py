@@ -121,23 +121,27 @@ def scorer(vocabulary: np.ndarray, weights: np.ndarray) -> Callable[[Iterator[pa
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(doc_id, text, held_out, score, predicted) for every row of ``docs`` (doc_id, text).
+    """Adds held_out, score and predicted to every row of ``docs`` (doc_id, text and any others).
 
     ``labels`` (doc_id, toxic) confirms toxic documents; held-out documents teach nothing. The class
     prior is the share of toxic documents among the labelled ones. A null or empty text is scored as a
-    text without any known word. Rows with a null doc_id are scored too.
+    text without any known word. Rows with a null doc_id are scored too. Columns that already have
+    the names of the added ones are replaced.
     """
-    texts = docs.select("doc_id", F.col("text").cast("string")).withColumn("held_out", held_out(F.col("doc_id")))
+    others = [c for c in docs.columns if c not in ("text", "held_out", "score", "predicted")]
+    rows = docs.select(F.struct(*others).alias("others"), F.col("text").cast("string"))
     taught = labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isNotNull())
     prior = taught.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
     toxic_ids = taught.where("toxic = 1").select("doc_id").distinct()
-    learnable = texts.where("not held_out and doc_id is not null").select("doc_id", "text")
+    learnable = docs.where(~held_out(F.col("doc_id")) & F.col("doc_id").isNotNull()).select("doc_id", F.col("text").cast("string"))
     model = fit(learnable.join(toxic_ids, "doc_id", "left_semi"), learnable, min(max(prior, 0.01), 0.9))
-    scored = texts.mapInArrow(scorer(*model), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text string, held_out boolean, score double")
-    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    scored = rows.mapInArrow(scorer(*model), f"others {rows.schema['others'].dataType.simpleString()}, text string, score double")
+    return scored.select(
+        "others.*", "text", held_out(F.col("others.doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score and decision for every document of the folder."""
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
-    return toxicity_scores(docs, labels).drop("text")
+    return toxicity_scores(docs.select("doc_id", "text"), labels).drop("text")
