@@ -170,7 +170,11 @@ def _across(key: int, x: _Block, y: _Block) -> tuple[np.ndarray, np.ndarray, np.
 
 
 def _meetings(best_only: bool):
-    """Compares the two blocks of every row. With best_only, each document keeps its most similar partner alone."""
+    """Compares the two blocks of every row.
+
+    With best_only, each document keeps its most similar partner alone, and documents of the blocks'
+    largest component look for none: it is enough that the others look for them.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,9 +182,12 @@ def _meetings(best_only: bool):
                 x, y = (_Block(batch.column(c)[row].values) for c in ("members", "others"))
                 i, j, near = _across(batch.column("key")[row].as_py(), x, y)
                 if best_only:
-                    order = np.argsort(-near, kind="stable")
-                    keep = np.union1d(np.unique(i[order], return_index=True)[1], np.unique(j[order], return_index=True)[1])
-                    i, j, near = (part[order][keep] for part in (i, j, near))
+                    roots, n = np.unique(np.concatenate([x.roots, y.roots]), return_counts=True)
+                    common, order = roots[n.argmax()], np.argsort(-near, kind="stable")
+                    i, j, near = i[order], j[order], near[order]
+                    firsts = [np.unique(side, return_index=True)[1] for side in (i, j)]
+                    keep = np.union1d(firsts[0][x.roots[i[firsts[0]]] != common], firsts[1][y.roots[j[firsts[1]]] != common])
+                    i, j, near = i[keep], j[keep], near[keep]
                 yield pa.record_batch([pa.array(x.ids[i]), pa.array(y.ids[j]), pa.array(near)], ["a", "b", "similarity"])
 
     return compare
