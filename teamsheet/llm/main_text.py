@@ -25,9 +25,9 @@ from teamsheet.llm.words import slices
 PATH_SLOTS, WORD_SLOTS, MEASURES = 160, 64, 4
 HIDDEN = 16
 OPENING_WORDS = 12
-#: A lost paragraph harms the text more than a stray line, so less than an even chance will do.
-LEAST_CHANCE = 0.35
-EXAMPLES, EPOCHS = 2_000, 12
+#: How much worse a lost paragraph is than a stray line of page furniture.
+LOST_COST = 4
+EXAMPLES, EPOCHS = 2_000, 9
 
 
 @functools.lru_cache(maxsize=100_000)
@@ -41,7 +41,7 @@ def block_inputs(page: list[Block]) -> np.ndarray:
     for i, block in enumerate(page):
         x[i, _slots(block.path)] = 1
         for word in block.text[:200].lower().split()[:OPENING_WORDS]:
-            x[i, PATH_SLOTS + zlib.crc32(word.encode("utf-8", "replace")) % WORD_SLOTS] = 0.1
+            x[i, PATH_SLOTS + zlib.crc32(word.encode("utf-8", "replace")) % WORD_SLOTS] = 0.05
         x[i, -MEASURES:] = np.log1p(len(block.text)) / 8, block.link_share, i / len(page), 1
     return x
 
@@ -141,6 +141,7 @@ class BlockLabeller:
                 scores = _sigmoid(both @ self.v)
                 for k, i in enumerate(part):
                     slope[: len(pages[i]), k] = scores[: len(pages[i]), k] - labels[i]
+                slope *= np.where(slope < 0, LOST_COST, 1)
                 slope /= sum(len(pages[i]) for i in part)
                 sides = np.arange(x.shape[1])
                 dh = slope[:, :, None] * self.v[:-1]
@@ -184,7 +185,7 @@ def main_texts(pages: DataFrame) -> DataFrame:
         for batch in slices(batches, "html", 8 << 20, 512):
             found = [blocks(page or "") for page in batch.column("html").to_pylist()]
             chances = labeller.value.chances([block_inputs(page) for page in found])
-            texts = [" ".join(b.text for b, chance in zip(page, c) if chance >= LEAST_CHANCE) for page, c in zip(found, chances)]
+            texts = [" ".join(b.text for b, chance in zip(page, c) if chance >= 0.5) for page, c in zip(found, chances)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     kind = pages.schema["page_id"].dataType.simpleString()

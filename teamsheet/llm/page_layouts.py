@@ -23,7 +23,7 @@ _USUAL = sorted({word for usual in FURNITURE.values() for word in usual.split()}
 
 def _words(rng: random.Random, n: int) -> str:
     made = ["".join(rng.choices("aeiounrstlmdéüñ", k=rng.randint(1, 9))) for _ in range(n)]
-    if rng.random() < 0.2:
+    if rng.random() < 0.4:
         made[:2] = rng.sample(_USUAL, 2)
     return " ".join(made).capitalize() + rng.choice((".", ".", "", "!"))
 
@@ -43,12 +43,12 @@ def _furniture(rng: random.Random) -> list[tuple[str, bool]]:
 def example_page(rng: random.Random) -> list[tuple[str, bool]]:
     """Pieces of a page in order, each with whether its text belongs to the article."""
     opening = rng.choice(ARTICLE)
-    body = [(opening, False), (f"<h1>{_words(rng, rng.randint(2, 12))}</h1>", True)]
+    body = [(opening, False), (f"<h1>{_words(rng, rng.choice((1, 1, 2, 5, 9, 14)))}</h1>", True)]
     for _ in range(rng.choice((1, 2, 4, 8, 14))):
         if rng.random() < 0.12:
             body += _furniture(rng)
         inner = rng.choice(("<p>{}</p>",) * 6 + ("<p>{}", "<p><b>{}<br>", "<h2>{}</h2>", "<ul><li>{}</li></ul>", "<blockquote>{}</blockquote>", "<table><tr><td>{}</td></tr></table>", "<pre>{}</pre>", "<div>{}</div>"))
-        body.append((inner.format(_words(rng, rng.choice((1, 4, 12, 30, 60)))), True))
+        body.append((inner.format(_words(rng, rng.choice((1, 2, 5, 12, 30, 60)))), True))
     body.append((f"</{opening[1:-1].split()[0]}>", False))
     before, after = ([x for _ in range(rng.randint(0, 4)) for x in _furniture(rng)] for _ in range(2))
     wrapper = rng.choice(("", "<div id='page'>", "<div class='wrapper'>", "<div>"))

@@ -27,6 +27,7 @@ LEAST_ASSIGNED = 6
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 #: Log-likelihood ratio, in nats, from which a string counts as random.
 LEAST_RATIO = 15.0
+PRIOR_PAIRS = 20
 MOST_SECRET_DOCUMENTS, MOST_PLAIN_DOCUMENTS = 20_000, 500
 
 SPAN = "struct<start:int,kind:int,end:int>"
@@ -77,18 +78,15 @@ def _pair_counts(strings: DataFrame) -> dict[str, int]:
 def log_ratios(random: dict[str, int], ordinary: dict[str, int]) -> list[float]:
     """Log of P(next | character) in random strings over that in ordinary ones, by the places in ALPHABET.
 
-    Each model is blended with equal chances for all characters: strongly for random strings, as
-    those in the samples show few of the possible alphabets, and slightly for ordinary ones.
+    Every character starts with PRIOR_PAIRS pairs spread evenly over its successors. The model of random
+    strings is also half even, as those in the samples show few of the possible alphabets.
     """
     out = []
     for a in ALPHABET:
-        sums = [max(1, sum(c.get(a + b, 0) for b in ALPHABET)) for c in (random, ordinary)]
+        sums = [sum(c.get(a + b, 0) for b in ALPHABET) + PRIOR_PAIRS for c in (random, ordinary)]
         for b in ALPHABET:
-            p, q = (
-                (1 - even) * counts.get(a + b, 0) / total + even / len(ALPHABET)
-                for counts, total, even in zip((random, ordinary), sums, (0.5, 0.05))
-            )
-            out.append(round(math.log(p / q), 2))
+            p, q = ((c.get(a + b, 0) + PRIOR_PAIRS / len(ALPHABET)) / total for c, total in zip((random, ordinary), sums))
+            out.append(round(math.log((p + 1 / len(ALPHABET)) / 2 / q), 2))
     return out
 
 

@@ -20,7 +20,8 @@ from teamsheet.llm.words import PUNCTUATION, hashed_words, mixed, slices
 
 MOST_CONFIRMED, MOST_UNLABELLED = 5_000, 15_000
 VOCABULARY = 1024
-LEAST_DOCUMENTS = 3
+#: Standard errors by which a word must be more frequent in confirmed texts than in others.
+LEAST_EXCESS = 3.0
 EPOCHS = 600
 STEM_BYTES = 4
 
@@ -92,8 +93,9 @@ def fit(confirmed: DataFrame, texts: DataFrame, prior: float) -> tuple[np.ndarra
         F.sum(F.when(F.col("confirmed"), F.col("n")).otherwise(0)).alias("p"), F.sum(F.when(~F.col("confirmed"), F.col("n")).otherwise(0)).alias("u")
     )
     share = (F.col("p") + F.col("u")) / (n[True] + n[False])
-    excess = (F.col("p") / n[True] - F.col("u") / n[False]) / F.sqrt(share)
-    top = seen.where(F.col("p") >= LEAST_DOCUMENTS).orderBy(excess.desc(), "word").limit(VOCABULARY).collect()
+    error = F.sqrt(share * (1 - share) * (1 / n[True] + 1 / n[False])) + 1e-9
+    excess = (F.col("p") / n[True] - F.col("u") / n[False]) / error
+    top = seen.where(excess >= LEAST_EXCESS).orderBy(excess.desc(), "word").limit(VOCABULARY).collect()
     vocabulary = np.sort(np.array([r.word for r in top], np.int64).view(np.uint64))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
