@@ -12,10 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from teamsheet.session import ensure_checkpoint_dir
+
 
 def distributed_rank(df: DataFrame, groups: list[str], order: list[Column], out: str = "rank") -> DataFrame:
     """Add ``out``: 1, 2, ... within each group in ``order`` (ties in any order)."""
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     keys = [F.col(g).asc_nulls_first() for g in groups] + order
     # The partition id must be fixed before it is used twice below, hence the checkpoint.

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from teamsheet.functions.joins import broadcast_if_bounded, is_bounded
 
 REQUEST_KEY = ["team_name", "match_date"]
 
@@ -20,21 +19,17 @@ def request_keys(requests: DataFrame) -> DataFrame:
     return requests.select(*REQUEST_KEY).distinct()
 
 
-def validate_requests(requests: DataFrame, appearances: DataFrame, hint_small: bool | None = None) -> DataFrame:
+def validate_requests(requests: DataFrame, appearances: DataFrame) -> DataFrame:
     """Every distinct request with its fixture row count, accepted flag and reject reason.
 
-    The appearances scan keeps only the two key columns; the request keys,
-    once their size is checked, are broadcast so the feed is filtered and
-    counted map-side, and only one partial count per request and task
-    crosses the shuffle. With ``hint_small`` the result (a subset of the
-    request keys, so within the same bound) carries a broadcast hint too.
+    The appearances scan keeps only the two key columns. The planner decides
+    from measured sizes whether the request keys are broadcast, so that the
+    feed is filtered and counted before any shuffle.
     """
     keys = request_keys(requests)
-    small = is_bounded(keys) if hint_small is None else hint_small
-    probe = F.broadcast(keys) if small else keys
     counts = (
         appearances.select(*REQUEST_KEY)
-        .join(probe, REQUEST_KEY, "inner")
+        .join(keys, REQUEST_KEY, "inner")
         .groupBy(*REQUEST_KEY)
         .agg(F.count(F.lit(1)).alias("fixture_rows"))
     )
@@ -49,15 +44,8 @@ def validate_requests(requests: DataFrame, appearances: DataFrame, hint_small: b
 
 
 def valid_requests(requests: DataFrame, appearances: DataFrame) -> DataFrame:
-    """The distinct requests that name a real fixture.
-
-    When the request keys are within the broadcast bound, the result is
-    hinted for broadcast: it is a subset of those keys, so the bound holds.
-    """
-    keys = request_keys(requests)
-    small = is_bounded(keys)
-    valid = validate_requests(requests, appearances, small).where("accepted").select(*REQUEST_KEY)
-    return F.broadcast(valid) if small else valid
+    """The distinct requests that name a real fixture."""
+    return validate_requests(requests, appearances).where("accepted").select(*REQUEST_KEY)
 
 
 def rejected_requests(requests: DataFrame, appearances: DataFrame) -> DataFrame:
@@ -89,7 +77,7 @@ def latest_fixture_requests(appearances: DataFrame) -> DataFrame:
 
 def request_rosters(requests: DataFrame, roster: DataFrame) -> DataFrame:
     """Each distinct request joined to its team's roster rows (repeats kept)."""
-    keys = broadcast_if_bounded(request_keys(requests))
+    keys = request_keys(requests)
     return roster.join(keys, "team_name", "inner").select(
         "team_name",
         "match_date",

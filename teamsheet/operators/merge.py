@@ -5,11 +5,14 @@ sums can). A merge aggregates only the new batch, looks up the stored rows of
 the players it touches, and appends their new totals to an upsert log under
 the next sequence number; the current table is the latest row per player.
 Each batch is fingerprinted, and a batch already applied is skipped, so
-re-running a merge leaves the table unchanged.
+re-running a merge leaves the table unchanged. Rows count only once their
+sequence number is recorded as applied: a merge that stopped between the two
+writes is simply run again.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,7 +46,9 @@ def batch_fingerprint(batch: DataFrame) -> str:
 def _applied(spark: SparkSession, store_dir: str) -> list[tuple[int, str]]:
     try:
         rows = spark.read.parquet(f"{store_dir}/_applied").collect()
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
     return sorted((r["seq"], r["fingerprint"]) for r in rows)
 
@@ -68,7 +73,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, store_dir: str) -> bool:
         return False
     seq = (applied[-1][0] + 1) if applied else 1
     new = player_appearance_sums(batch)
-    old = current_rows(spark, f"{store_dir}/log", ["player_name"]).join(
+    old = current_rows(spark, f"{store_dir}/log", ["player_name"], [s for s, _ in applied]).join(
         new.select("player_name"), "player_name", "left_semi"
     )
     merged = new.alias("n").join(old.alias("o"), "player_name", "left").select(
@@ -91,4 +96,5 @@ def merge_batch(spark: SparkSession, batch: DataFrame, store_dir: str) -> bool:
 
 def stored_stats(spark: SparkSession, store_dir: str) -> DataFrame:
     """The current per-player statistics of the store."""
-    return stats_from_sums(current_rows(spark, f"{store_dir}/log", ["player_name"]))
+    applied = [seq for seq, _ in _applied(spark, store_dir)]
+    return stats_from_sums(current_rows(spark, f"{store_dir}/log", ["player_name"], applied))

@@ -49,7 +49,7 @@ def source_quality_profile(tables: dict[str, DataFrame]) -> DataFrame:
 
 def training_sufficiency(training: DataFrame, match_history: DataFrame, positions: DataFrame) -> DataFrame:
     """Which learning paths have enough rows: selection, plan model, position model."""
-    known = F.broadcast(positions.select(F.col("position_name").alias("_pn")).where("_pn IS NOT NULL").distinct())
+    known = positions.select(F.col("position_name").alias("_pn")).where("_pn IS NOT NULL").distinct()
     t = (
         training.join(known, F.col("position") == F.col("_pn"), "left")
         .agg(

@@ -31,6 +31,18 @@ def selection_rows(t: Tables) -> DataFrame:
     return table.where(present).where(F.col("label").isNotNull())
 
 
+class TooFewTrainingRows(ValueError):
+    """The training table can't support a selection model."""
+
+
+def selection_training(t: Tables) -> DataFrame:
+    """The rows a selection model learns from. Raises if there are fewer than 10, or fewer than 2 of a class."""
+    found = {r["selected"]: r["count"] for r in t.training.groupBy("selected").count().collect()}
+    if sum(found.values()) < 10 or min(found.get(0, 0), found.get(1, 0)) < 2:
+        raise TooFewTrainingRows(f"a selection model needs 10 training rows and 2 of each class; rows by class: {found}")
+    return selection_rows(t)
+
+
 def _double_features(df: DataFrame) -> DataFrame:
     return df.select("name", *[F.col(f).cast("double").alias(f) for f in SELECTION_FEATURES], "label")
 
@@ -97,7 +109,7 @@ def pca_projection(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _holdout_parts(t: Tables) -> tuple[DataFrame, DataFrame]:
-    folds = sampling.stratified_folds(selection_rows(t)).checkpoint(eager=True)
+    folds = sampling.stratified_folds(selection_training(t)).checkpoint(eager=True)
     cols = ["name", *SELECTION_FEATURES, "label"]
     train = folds.where(F.col("fold") != HOLDOUT_FOLD).select(*cols)
     holdout = folds.where(F.col("fold") == HOLDOUT_FOLD).select(*cols)
@@ -122,18 +134,12 @@ def subsampled_boosting_selection(spark: SparkSession, base_dir: str) -> DataFra
     return _family_holdout(spark, base_dir, "stochastic_boosting")
 
 
-_GRIDS: dict[tuple, DataFrame] = {}
-
-
 def _grid(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The full grid search over the non-holdout rows; computed once per folder and session."""
-    key = (id(spark), base_dir)
-    if key not in _GRIDS:
-        train, _ = _holdout_parts(_tables(spark, base_dir))
-        folds = sampling.stratified_folds(train, k=3, salt="cv_folds").checkpoint(eager=True)
-        prepared = models.PreparedFolds(train, folds, 3)
-        _GRIDS[key] = models.grid_search(spark, prepared).checkpoint(eager=True)
-    return _GRIDS[key]
+    """The full grid search over the non-holdout rows."""
+    train, _ = _holdout_parts(_tables(spark, base_dir))
+    folds = sampling.stratified_folds(train, k=3, salt="cv_folds").checkpoint(eager=True)
+    prepared = models.PreparedFolds(train, folds, 3)
+    return models.grid_search(spark, prepared).checkpoint(eager=True)
 
 
 def selection_grid_search(spark: SparkSession, base_dir: str) -> DataFrame:

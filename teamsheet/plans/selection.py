@@ -32,7 +32,7 @@ def eligible_player_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     """Probabilities from the leaderboard winner refitted on all (oversampled) feature rows."""
     t = _tables(spark, base_dir)
     _, chosen, params = learning_jobs.leaderboard_choice(spark, base_dir)
-    model = models.SelectionModel.fit(learning_jobs.selection_rows(t), chosen, params)
+    model = models.SelectionModel.fit(learning_jobs.selection_training(t), chosen, params)
     return scored_eligible(t, model).select(
         *REQUEST_KEY, "name", "match_frequency", "experience", "avg_goals", "avg_assists", "coach_rating",
         "selection_probability",
@@ -91,7 +91,7 @@ def squad_selection(
     t = _tables(spark, base_dir)
     out = out_dir or work_dir(spark, "squad-selection")
     rejected_requests(t.requests, t.appearances).write.mode("overwrite").parquet(f"{out}/rejected")
-    model = models.SelectionModel.fit(learning_jobs.selection_rows(t), family, params)
+    model = models.SelectionModel.fit(learning_jobs.selection_training(t), family, params)
     squads = model_squads(t, model)
     squads.write.mode("overwrite").partitionBy("match_date").parquet(f"{out}/squads")
     written = spark.read.schema(squads.schema).parquet(f"{out}/squads").select(*SQUAD_COLUMNS)
@@ -159,11 +159,13 @@ def position_model(spark: SparkSession, base_dir: str) -> DataFrame:
     if n_train < 10:
         return sq.dealt.select(*REQUEST_KEY, "lineup_rank", "name", "position_code", F.lit("formation").alias("source"))
     tuned = forest.tune_forest(train, skills, "position_code")
-    # One training record per name: the smallest skill vector, so the choice is reproducible.
+    # One training record per name, complete ones first, then the smallest skill vector. A missing
+    # skill counts as the mean of the training rows.
+    means = t.training.agg(*[F.avg(s).alias(s) for s in SKILLS]).first()
+    filled = [F.coalesce(F.col(s).cast("double"), F.lit(means[s]), F.lit(0.0)).alias(s) for s in SKILLS]
     own = (
-        t.training.where(complete)
-        .groupBy("name")
-        .agg(F.min(F.struct(*SKILLS)).alias("_s"))
+        t.training.groupBy("name")
+        .agg(F.min(F.struct(F.expr(f"NOT ({complete})").alias("incomplete"), *filled)).alias("_s"))
         .select("name", *[F.col(f"_s.{s}").alias(s) for s in SKILLS])
     )
     found = sq.lineup.select(*REQUEST_KEY, "lineup_rank", "name").join(own, "name", "left")

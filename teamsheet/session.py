@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -15,7 +15,7 @@ def local_session(app_name: str = "teamsheet", cores: str = "*", shuffle_partiti
     """A local session tuned for small inputs (tests, laptops).
 
     On a cluster, build the session with the cluster's own settings instead;
-    the library never changes settings on a session it did not create.
+    the library leaves the settings of a session it did not create alone.
     """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -38,10 +38,11 @@ def local_session(app_name: str = "teamsheet", cores: str = "*", shuffle_partiti
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local run or a test), a private folder is
-    created once per process and registered, so ``DataFrame.checkpoint`` and
-    streaming checkpoints have somewhere to go. On a cluster the setting must
-    point at shared storage and is used as given.
+    When a local session names none, a private folder is created once per
+    process and registered, so ``DataFrame.checkpoint`` and streaming
+    checkpoints have somewhere to go. On a cluster the setting must point at
+    shared storage and is used as given; without it an error is raised, as
+    other machines can't see a local folder.
     """
     global _LOCAL_WORK_ROOT
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
@@ -52,6 +53,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return conf_dir
     if sc_dir:
         return sc_dir
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     if _LOCAL_WORK_ROOT is None:
         _LOCAL_WORK_ROOT = tempfile.mkdtemp(prefix="teamsheet-")
     spark.conf.set("spark.checkpoint.dir", _LOCAL_WORK_ROOT)
@@ -63,6 +66,4 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared checkpoint folder for one run of a job."""
     root = ensure_checkpoint_dir(spark).rstrip("/")
     path = f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path

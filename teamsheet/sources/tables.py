@@ -11,10 +11,6 @@ class SchemaMismatch(ValueError):
     """A stored table does not have the declared columns and types."""
 
 
-# Paths whose footer schema has been checked in this process.
-_VERIFIED: set[str] = set()
-
-
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
@@ -24,17 +20,15 @@ def read_table(spark: SparkSession, base_dir: str, name: str, verify: bool = Tru
 
     With ``verify`` the file footer's schema is compared with the declared one
     (names and types, in any order); a missing, extra or retyped column raises
-    ``SchemaMismatch``. Only footers are read for the check, once per path
-    and process.
+    ``SchemaMismatch``. Only footers are read for the check.
     """
     schema = TABLES[name]
     path = table_path(base_dir, name)
-    if verify and path not in _VERIFIED:
+    if verify:
         found = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
         wanted = {f.name: f.dataType for f in schema.fields}
         if found != wanted:
             raise SchemaMismatch(f"{name}: expected {sorted(wanted.items())}, found {sorted(found.items())}")
-        _VERIFIED.add(path)
     return spark.read.schema(schema).parquet(path)
 
 

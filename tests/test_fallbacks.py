@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
+
 from teamsheet.functions.constants import FORMATIONS, POSITIONS
-from teamsheet.plans import selection
+from teamsheet.learning import forest
+from teamsheet.plans import learning, selection
 from teamsheet.sources import schemas
+from teamsheet.sources.tables import Tables
 from tests.helpers import D1, appearance, player
 
 
@@ -47,3 +51,35 @@ def test_position_model_falls_back_to_formation_slots(spark, scratch):
     assert len(got) == 11
     assert {r.source for r in got} == {"formation"}
     assert {r.position_code for r in got} <= set(POSITIONS)
+
+
+def _training(n, **missing):
+    # Made-up training rows; a name in ``missing`` lacks the named skill.
+    columns = schemas.TABLES["training"].names
+    rows = [[f"P{i:02d}", list(POSITIONS.values())[i % 2], *[60 + i] * 6, 3, 5, 1, 0.5, 0.1, 80.0, 0.0, 0.0, 3, 7] for i in range(n)]
+    selected = columns.index("selected")
+    for i, row in enumerate(rows):
+        row[selected] = i % 2
+        if row[0] in missing:
+            row[columns.index(missing[row[0]])] = None
+    return [tuple(r) for r in rows]
+
+
+def test_selection_stops_on_too_few_training_rows(spark, scratch):
+    for n in (9, 10):
+        spark.createDataFrame(_training(n), schemas.TABLES["training"]).write.parquet(f"{scratch}/{n}/training.parquet")
+        for name in ("appearances", "coach_overrides"):
+            spark.createDataFrame([], schemas.TABLES[name]).write.parquet(f"{scratch}/{n}/{name}.parquet")
+    with pytest.raises(learning.TooFewTrainingRows):
+        learning.selection_training(Tables(spark, f"{scratch}/9"))
+    learning.selection_training(Tables(spark, f"{scratch}/10"))
+
+
+def test_position_model_fills_a_missing_skill_but_not_an_absent_player(spark, scratch, monkeypatch):
+    _club(spark, scratch)
+    rows = spark.createDataFrame(_training(11, P03="speed"), schemas.TABLES["training"])
+    monkeypatch.setattr(Tables, "__getattr__", lambda self, name, plain=Tables.__getattr__: rows if name == "training" else plain(self, name))
+    monkeypatch.setattr(forest, "family_grid", lambda name, grid=forest.family_grid: grid(name)[:1])
+    got = {r.name: r.position_code for r in selection.position_model(spark, scratch).collect()}
+    assert got["P03"] != "unknown"
+    assert got["P11"] == "unknown"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from teamsheet.operators import merge, reports
@@ -107,3 +108,20 @@ def test_schema_mismatch_is_reported(spark, scratch):
                           "agility long, defensive_skill long, offensive_skill long").write.parquet(f"{scratch}/roster.parquet")
     with pytest.raises(SchemaMismatch):
         read_table(spark, scratch, "roster")
+
+
+def test_merge_that_stopped_before_its_record_can_be_run_again(spark, scratch, monkeypatch):
+    old, new = (appearances(spark, [appearance("Ann", "A", date=d)]) for d in (D1, D2))
+    store = f"{scratch}/store"
+    merge.create_store(spark, old, store)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(merge, "_record", stop)
+        with pytest.raises(RuntimeError):
+            merge.merge_batch(spark, new, store)
+    assert merge.stored_stats(spark, store).collect() == player_appearance_stats(old).collect()
+    assert merge.merge_batch(spark, new, store)
+    assert merge.stored_stats(spark, store).collect() == player_appearance_stats(old.unionByName(new)).collect()
