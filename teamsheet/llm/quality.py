@@ -100,8 +100,8 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit(labelled: DataFrame) -> tuple[LatentSpace, np.ndarray, np.ndarray] | None:
-    """The space, the labelled vectors and their labels, from about MOST_LABELLED rows (doc_id, text, quality)."""
-    rows = bounded_sample(labelled, MOST_LABELLED).select("text", F.col("quality").cast("int"))
+    """The space, the labelled vectors and their labels, from rows (text, quality) that fit the driver."""
+    rows = labelled.select("text", F.col("quality").cast("int"))
     table = rows.mapInArrow(_counted, "quality int, counts binary").toArrow()
     if not table.num_rows:
         return None
@@ -117,7 +117,8 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     or empty text gets the share of good labels, and so does every text if nothing is labelled (then 0.5).
     """
     texts = docs.select("doc_id", F.col("text").cast("string")).withColumn("held_out", held_out(F.col("doc_id")))
-    taught = labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    known = labels.where(F.col("quality").isNotNull() & ~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    taught = F.broadcast(bounded_sample(known, MOST_LABELLED))
     model = docs.sparkSession.sparkContext.broadcast(fit(texts.where("not held_out").join(taught, "doc_id")))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -79,12 +79,12 @@ def train(positive: np.ndarray, unlabelled: np.ndarray, prior: float, seed: int
 
 
 def fit(confirmed: DataFrame, texts: DataFrame, prior: float) -> tuple[np.ndarray, np.ndarray]:
-    """(vocabulary, weights) from at most MOST_CONFIRMED and about MOST_UNLABELLED documents (doc_id, text).
+    """(vocabulary, weights) from the confirmed and about MOST_UNLABELLED other documents (doc_id, text).
 
     The vocabulary is the words that are most over-represented in confirmed texts. Without
     confirmed documents it is empty and every text scores the prior.
     """
-    rows = bounded_sample(confirmed, MOST_CONFIRMED).select("text", F.lit(True).alias("confirmed"))
+    rows = confirmed.select("text", F.lit(True).alias("confirmed"))
     rows = rows.union(bounded_sample(texts, MOST_UNLABELLED).select("text", F.lit(False)))
     n = {r.confirmed: r["count"] for r in rows.groupBy("confirmed").count().collect()}
     if not n.get(True) or not n.get(False):
@@ -134,7 +134,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     rows = docs.select(F.struct(*others).alias("others"), F.col("text").cast("string"))
     taught = labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isNotNull())
     prior = taught.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
-    toxic_ids = taught.where("toxic = 1").select("doc_id").distinct()
+    toxic_ids = F.broadcast(bounded_sample(taught.where("toxic = 1").select("doc_id").distinct(), MOST_CONFIRMED))
     learnable = docs.where(~held_out(F.col("doc_id")) & F.col("doc_id").isNotNull()).select("doc_id", F.col("text").cast("string"))
     model = fit(learnable.join(toxic_ids, "doc_id", "left_semi"), learnable, min(max(prior, 0.01), 0.9))
     scored = rows.mapInArrow(scorer(*model), f"others {rows.schema['others'].dataType.simpleString()}, text string, score double")
