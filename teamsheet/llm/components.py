@@ -18,8 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = written(
         links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct(), "links"
     )
-    state = _state(edges)
-    while state[0]:
+    while not _settled(edges):
         both = edges.union(edges.select("root", "node"))
         lowest = both.groupBy("node").agg(F.min("root").alias("low"))
         outward = (
@@ -31,13 +30,12 @@ def connected_components(links: DataFrame) -> DataFrame:
         lowest = outward.groupBy("node").agg(F.min("root").alias("low"))
         inward = outward.join(lowest, "node").where("root > low").select(F.col("root").alias("node"), F.col("low").alias("root"))
         edges = written(inward.union(lowest.select("node", "low")).distinct(), "links")
-        before, state = state, _state(edges)
-        if state == before:
-            break
     return edges
 
 
-def _state(edges: DataFrame) -> tuple:
-    """Count and checksum of the links: equal for equal tables."""
-    checksum = F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))
-    return tuple(edges.agg(F.count("*"), checksum).first())
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node has a single root and no root is below another."""
+    below = edges.select(F.col("node").alias("id"), F.lit(1).alias("roots"), F.lit(0).alias("is_root"))
+    ends = below.union(edges.select("root", F.lit(0), F.lit(1)))
+    places = ends.groupBy("id").agg((F.sum("roots") + F.max("is_root")).alias("places"))
+    return places.where("places > 1").agg(F.count("*")).first()[0] == 0
