@@ -25,10 +25,15 @@ def requested_roster(valid: DataFrame, roster: DataFrame) -> DataFrame:
     return roster.join(valid, "team_name", "inner")
 
 
-def eligible_rows(request_roster: DataFrame, substitutes: DataFrame, warmups: DataFrame) -> DataFrame:
-    """Keep roster rows whose name is on both lists (semi-joins: repeats never multiply rows)."""
-    return request_roster.join(listed_names(substitutes), "name", "left_semi").join(
-        listed_names(warmups), "name", "left_semi"
+def eligible_rows(valid: DataFrame, roster: DataFrame, substitutes: DataFrame, warmups: DataFrame) -> DataFrame:
+    """Eligible roster rows of the requested teams, once per team however many dates it plays.
+
+    Eligibility, scores and ranks don't depend on the date, so callers join the dates last.
+    """
+    return (
+        roster.join(valid.select("team_name"), "team_name", "left_semi")
+        .join(listed_names(substitutes), "name", "left_semi")
+        .join(listed_names(warmups), "name", "left_semi")
     )
 
 
@@ -37,7 +42,7 @@ def eligible_players(
 ) -> DataFrame:
     """Eligible roster rows per valid request, with anti-action."""
     valid = valid_requests(requests, appearances)
-    rows = eligible_rows(requested_roster(valid, roster), substitutes, warmups)
+    rows = eligible_rows(valid, roster, substitutes, warmups).join(valid, "team_name")
     return rows.select("team_name", "match_date", "name", "position", *SKILLS, anti_action().alias("anti_action"))
 
 

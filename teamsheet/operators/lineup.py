@@ -1,9 +1,9 @@
-"""Line-ups: ranking eligible players per request and summarising the chosen squad.
+"""Line-ups: ranking eligible players per team and summarising the chosen squad.
 
-Ranking uses ``row_number() <= k`` over a per-request window; Spark plans it
-with a group limit that keeps only the best ``k`` rows per request in each
+Ranking uses ``row_number() <= k`` over a per-team window; Spark plans it
+with a group limit that keeps only the best ``k`` rows per team in each
 task before the shuffle, so even a team with a huge roster sends at most
-``k`` rows per task onward.
+``k`` rows per task onward. The requested dates are joined to the ranked rows.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from teamsheet.functions.constants import SQUAD_SIZE
 from teamsheet.functions.scores import total_performance_score
-from teamsheet.operators.eligibility import ELIGIBLE_CTE, eligible_players
+from teamsheet.operators.eligibility import ELIGIBLE_CTE, eligible_rows
 from teamsheet.operators.fixtures import REQUEST_KEY, valid_requests
 from teamsheet.sources.schemas import SKILLS
 
@@ -21,14 +21,13 @@ from teamsheet.sources.schemas import SKILLS
 _TIE_BREAKS = ["position", *SKILLS]
 
 
-def rank_within_requests(rows: DataFrame, score: Column, size: int = SQUAD_SIZE) -> DataFrame:
-    """Keep the ``size`` best rows per request by descending score, ties by name."""
+def best_of_requests(rows: DataFrame, valid: DataFrame, score: Column, size: int = SQUAD_SIZE) -> DataFrame:
+    """The ``size`` best rows of each request's team by descending score, ties by name."""
     order = [score.desc_nulls_last(), F.col("name").asc_nulls_last()]
     order += [F.col(c).asc_nulls_last() for c in _TIE_BREAKS if c in rows.columns]
-    w = Window.partitionBy(*REQUEST_KEY).orderBy(*order)
-    return rows.withColumn("lineup_rank", F.row_number().over(w).cast("bigint")).where(
-        F.col("lineup_rank") <= size
-    )
+    w = Window.partitionBy("team_name").orderBy(*order)
+    ranked = rows.withColumn("lineup_rank", F.row_number().over(w).cast("bigint"))
+    return ranked.where(F.col("lineup_rank") <= size).join(valid.select(*REQUEST_KEY), "team_name")
 
 
 def rule_lineup(
@@ -40,10 +39,11 @@ def rule_lineup(
     size: int = SQUAD_SIZE,
 ) -> DataFrame:
     """Best ``size`` eligible players per valid request by total performance score."""
-    eligible = eligible_players(requests, roster, substitutes, warmups, appearances).withColumn(
+    valid = valid_requests(requests, appearances)
+    eligible = eligible_rows(valid, roster, substitutes, warmups).withColumn(
         "total_performance_score", total_performance_score()
     )
-    ranked = rank_within_requests(eligible, F.col("total_performance_score"), size)
+    ranked = best_of_requests(eligible, valid, F.col("total_performance_score"), size)
     return ranked.select(*REQUEST_KEY, "lineup_rank", "name", *SKILLS, "total_performance_score")
 
 
@@ -149,10 +149,12 @@ def score_distribution(
     requests: DataFrame, roster: DataFrame, substitutes: DataFrame, warmups: DataFrame, appearances: DataFrame
 ) -> DataFrame:
     """Box-plot statistics of every valid request's eligible-player scores."""
-    eligible = eligible_players(requests, roster, substitutes, warmups, appearances).withColumn(
+    valid = valid_requests(requests, appearances)
+    eligible = eligible_rows(valid, roster, substitutes, warmups).withColumn(
         "total_performance_score", total_performance_score()
     )
-    return box_plot_stats(eligible, REQUEST_KEY, "total_performance_score")
+    stats = box_plot_stats(eligible, ["team_name"], "total_performance_score")
+    return valid.select(*REQUEST_KEY).join(stats, "team_name")
 
 
 # Relative rank error of the approximate quartiles: 1 / accuracy of the sketch.

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from teamsheet.operators import eligibility, features
 from teamsheet.operators.appearance_stats import player_appearance_stats, team_match_frequency
-from teamsheet.operators.fixtures import REQUEST_KEY
 from teamsheet.sources.schemas import SKILLS
 
 
@@ -20,13 +19,13 @@ def eligible_scoring_rows(
     coach_overrides: DataFrame,
     training: DataFrame,
 ) -> DataFrame:
-    """Eligible rows of each valid request with the eight model features.
+    """Eligible rows of each requested team with the eight model features.
 
     Power and skills come from the roster row; frequency counts appearances
-    for the request's team; experience and averages span all teams (0 when
+    for the row's team; experience and averages span all teams (0 when
     none); the coach rating is resolved per name.
     """
-    rows = eligibility.eligible_rows(eligibility.requested_roster(valid, roster), substitutes, warmups)
+    rows = eligibility.eligible_rows(valid, roster, substitutes, warmups)
     stats = player_appearance_stats(appearances).select(
         F.col("player_name").alias("name"), "experience", "avg_goals", "avg_assists"
     )
@@ -38,7 +37,7 @@ def eligible_scoring_rows(
         .join(ratings, "name", "left")
     )
     return out.select(
-        *REQUEST_KEY,
+        "team_name",
         "name",
         "position",
         *SKILLS,

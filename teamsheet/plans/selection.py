@@ -25,7 +25,8 @@ def scored_eligible(t: Tables, model: models.SelectionModel) -> DataFrame:
     """Every eligible row of every valid request with its selection probability."""
     valid = valid_requests(t.requests, t.appearances)
     rows = eligible_scoring_rows(valid, t.roster, t.substitutes, t.warmups, t.appearances, t.coach_overrides, t.training)
-    return model.score(rows).withColumnRenamed("probability", "selection_probability").drop("prediction")
+    scored = model.score(rows).withColumnRenamed("probability", "selection_probability").drop("prediction")
+    return scored.join(valid.select(*REQUEST_KEY), "team_name")
 
 
 def eligible_player_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ def model_squads(t: Tables, model: models.SelectionModel, valid: DataFrame | Non
     valid = valid if valid is not None else valid_requests(t.requests, t.appearances)
     rows = eligible_scoring_rows(valid, t.roster, t.substitutes, t.warmups, t.appearances, t.coach_overrides, t.training)
     scored = model.score(rows).withColumnRenamed("probability", "selection_probability")
-    top = lineup.rank_within_requests(scored, F.col("selection_probability"))
+    top = lineup.best_of_requests(scored, valid, F.col("selection_probability"))
     plan = tactics.rule_plan_of(tactics.bands_of(lineup.squad_profile_of(top, valid)), t.match_history)
     dealt = positions.deal_into_slots(top, plan, t.formation_slots, t.positions)
     return dealt.join(plan.select(*REQUEST_KEY, "offensive_focus", "defensive_style", "pace"), REQUEST_KEY).select(
@@ -93,7 +94,7 @@ def squad_selection(
     rejected_requests(t.requests, t.appearances).write.mode("overwrite").parquet(f"{out}/rejected")
     model = models.SelectionModel.fit(learning_jobs.selection_training(t), family, params)
     squads = model_squads(t, model)
-    squads.write.mode("overwrite").partitionBy("match_date").parquet(f"{out}/squads")
+    squads.repartition("match_date").write.mode("overwrite").partitionBy("match_date").parquet(f"{out}/squads")
     written = spark.read.schema(squads.schema).parquet(f"{out}/squads").select(*SQUAD_COLUMNS)
     lines = reports.report_lines(written, F.col("selection_probability"))
     export_reports(spark, lines, f"{out}/reports")

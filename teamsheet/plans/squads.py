@@ -33,10 +33,10 @@ class RuleSquad:
 
 def rule_squad(t: Tables) -> RuleSquad:
     valid = valid_requests(t.requests, t.appearances)
-    eligible = eligibility.eligible_rows(
-        eligibility.requested_roster(valid, t.roster), t.substitutes, t.warmups
-    ).withColumn("total_performance_score", total_performance_score())
-    top = lineup.rank_within_requests(eligible, F.col("total_performance_score"))
+    eligible = eligibility.eligible_rows(valid, t.roster, t.substitutes, t.warmups).withColumn(
+        "total_performance_score", total_performance_score()
+    )
+    top = lineup.best_of_requests(eligible, valid, F.col("total_performance_score"))
     bands = tactics.bands_of(lineup.squad_profile_of(top, valid))
     plan = tactics.rule_plan_of(bands, t.match_history)
     dealt = positions.deal_into_slots(top, plan, t.formation_slots, t.positions)
