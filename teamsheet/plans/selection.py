@@ -21,12 +21,16 @@ def _tables(spark: SparkSession, base_dir: str) -> Tables:
     return Tables(spark, base_dir, verify=True)
 
 
+def scored_candidates(t: Tables, model: models.SelectionModel, teams: DataFrame) -> DataFrame:
+    """Every eligible roster row of the given teams (team_name) with its selection probability."""
+    rows = eligible_scoring_rows(teams, t.roster, t.substitutes, t.warmups, t.appearances, t.coach_overrides, t.training)
+    return model.score(rows).withColumnRenamed("probability", "selection_probability").drop("prediction")
+
+
 def scored_eligible(t: Tables, model: models.SelectionModel) -> DataFrame:
     """Every eligible row of every valid request with its selection probability."""
     valid = valid_requests(t.requests, t.appearances)
-    rows = eligible_scoring_rows(valid, t.roster, t.substitutes, t.warmups, t.appearances, t.coach_overrides, t.training)
-    scored = model.score(rows).withColumnRenamed("probability", "selection_probability").drop("prediction")
-    return scored.join(valid.select(*REQUEST_KEY), "team_name")
+    return scored_candidates(t, model, valid).join(valid.select(*REQUEST_KEY), "team_name")
 
 
 def eligible_player_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -53,11 +57,8 @@ SQUAD_COLUMNS = [
 ]
 
 
-def model_squads(t: Tables, model: models.SelectionModel, valid: DataFrame | None = None) -> DataFrame:
-    """Top eleven by probability per valid request, the rule plan on them and a slot each."""
-    valid = valid if valid is not None else valid_requests(t.requests, t.appearances)
-    rows = eligible_scoring_rows(valid, t.roster, t.substitutes, t.warmups, t.appearances, t.coach_overrides, t.training)
-    scored = model.score(rows).withColumnRenamed("probability", "selection_probability")
+def squads_of(t: Tables, scored: DataFrame, valid: DataFrame) -> DataFrame:
+    """Top eleven scored candidates per valid request, the rule plan on them and a slot each."""
     top = lineup.best_of_requests(scored, valid, F.col("selection_probability"))
     plan = tactics.rule_plan_of(tactics.bands_of(lineup.squad_profile_of(top, valid)), t.match_history)
     dealt = positions.deal_into_slots(top, plan, t.formation_slots, t.positions)
@@ -93,7 +94,8 @@ def squad_selection(
     out = out_dir or work_dir(spark, "squad-selection")
     rejected_requests(t.requests, t.appearances).write.mode("overwrite").parquet(f"{out}/rejected")
     model = models.SelectionModel.fit(learning_jobs.selection_training(t), family, params)
-    squads = model_squads(t, model)
+    valid = valid_requests(t.requests, t.appearances)
+    squads = squads_of(t, scored_candidates(t, model, valid), valid)
     squads.repartition("match_date").write.mode("overwrite").partitionBy("match_date").parquet(f"{out}/squads")
     written = spark.read.schema(squads.schema).parquet(f"{out}/squads").select(*SQUAD_COLUMNS)
     lines = reports.report_lines(written, F.col("selection_probability"))

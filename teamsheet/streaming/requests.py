@@ -16,13 +16,13 @@ from teamsheet.operators.fixtures import REQUEST_KEY
 from teamsheet.sources.schemas import REQUESTS
 from teamsheet.sources.tables import Tables
 from teamsheet.streaming.aggregates import read_feed_stream
-from teamsheet.streaming.sinks import appended_rows, write_batch
+from teamsheet.streaming.sinks import appended_rows, stored, write_batch
 from teamsheet.streaming.state import state_partitions
 
 
 def fixture_counts(appearances: DataFrame) -> DataFrame:
-    """Static appearance rows per (team, date), reduced once before the stream starts."""
-    return appearances.groupBy(*REQUEST_KEY).agg(F.count(F.lit(1)).alias("fixture_rows"))
+    """Static appearance rows per (team, date), reduced and stored once so that no micro-batch reads the feed."""
+    return stored(appearances.groupBy(*REQUEST_KEY).agg(F.count(F.lit(1)).alias("fixture_rows")), "fixture-counts")
 
 
 def checked_requests(requests: DataFrame, counts: DataFrame) -> DataFrame:
@@ -45,8 +45,10 @@ def run_request_validation(
     checked = checked_requests(read_feed_stream(spark, source, REQUESTS), counts)
 
     def route(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         write_batch(batch.where("accepted"), batch_id, f"{out_dir}/accepted")
         write_batch(batch.where("NOT accepted"), batch_id, f"{out_dir}/rejected")
+        batch.unpersist()
 
     with state_partitions(spark):
         query = (
@@ -73,20 +75,23 @@ def run_request_lineups(
 ) -> None:
     """Pick line-ups for arriving requests with a selection model saved earlier.
 
-    The model is loaded before the stream starts and reused by every batch;
-    each batch's valid requests are scored, ranked, planned and dealt into
-    slots like the batch job, and invalid ones go to the rejects log.
+    Every available player is scored once before the stream starts. Each
+    batch ranks those of its valid requests, plans and deals them into slots
+    like the batch job; invalid requests go to the rejects log.
     """
-    from teamsheet.plans.selection import model_squads
+    from teamsheet.plans.selection import scored_candidates, squads_of
 
-    model = SelectionModel.load(model_dir)
+    scored = stored(scored_candidates(tables, SelectionModel.load(model_dir), tables.roster), "scored-candidates")
     counts = fixture_counts(tables.appearances)
     checked = checked_requests(read_feed_stream(spark, source, REQUESTS), counts)
 
     def route(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         write_batch(batch.where("NOT accepted").select(*REQUEST_KEY, "reason"), batch_id, f"{out_dir}/rejected")
         valid = batch.where("accepted").select(*REQUEST_KEY)
-        write_batch(model_squads(tables, model, valid), batch_id, f"{out_dir}/squads")
+        candidates = scored.join(valid.select("team_name"), "team_name", "left_semi")
+        write_batch(squads_of(tables, candidates, valid), batch_id, f"{out_dir}/squads")
+        batch.unpersist()
 
     with state_partitions(spark):
         query = (
