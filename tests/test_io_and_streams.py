@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from teamsheet.operators import merge, reports
 from teamsheet.operators.appearance_stats import player_appearance_stats
+from teamsheet.plans import squads
 from teamsheet.sources import files, schemas
 from teamsheet.streaming import aggregates, requests as request_streams
+from tests.conftest import sf_dir
 from tests.helpers import D1, D2, appearance, appearances, frame
 
 
@@ -125,3 +127,17 @@ def test_merge_that_stopped_before_its_record_can_be_run_again(spark, scratch, m
     assert merge.stored_stats(spark, store).collect() == player_appearance_stats(old).collect()
     assert merge.merge_batch(spark, new, store)
     assert merge.stored_stats(spark, store).collect() == player_appearance_stats(old.unionByName(new)).collect()
+
+
+def test_timetable_lists_both_sides_of_each_request(spark, scratch):
+    folder = sf_dir()
+    for _ in range(2):  # a second export replaces the first
+        table = squads.match_timetable_export(spark, folder, f"{scratch}/timetable")
+    named = spark.read.parquet(f"{folder}/requests.parquet").where("opponent IS NOT NULL")
+    ours = squads.rule_squad_selection(spark, folder).join(named, ["team_name", "match_date"], "left_semi")
+    theirs = squads.opponent_selection(spark, folder).selectExpr("name", "opponent", "match_date", "'unknown'")
+    want = ours.select("name", "team_name", "match_date", "position").union(theirs)
+    got = table.select("player_name", "team", "match_date", "position")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    keys = table.selectExpr("entry_time", "array_join(json_object_keys(plan), ' ') AS keys").distinct().collect()
+    assert [tuple(r) for r in keys] == [("start", "offensive_focus defensive_style pace formation")]
