@@ -151,7 +151,6 @@ def test_grid_leaderboard_and_scoring_paths(spark, monkeypatch):
                                  "column_subsample": 0.8}],
     }
     monkeypatch.setattr(models, "family_grid", lambda family: small[family])
-    monkeypatch.setattr(learning_jobs, "_GRIDS", {})
     base = os.path.join(data_root(), "sf0.001")
     grid = learning_jobs.selection_grid_search(spark, base).collect()
     assert len(grid) == 3 and all(0.0 <= r.cv_accuracy <= 1.0 for r in grid)
