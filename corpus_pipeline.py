@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from teamsheet.llm.bloom import without
 from teamsheet.llm.decontamination import benchmark_hits
-from teamsheet.llm.mixing import mixed_sources
+from teamsheet.llm.mixing import mixed_sources, mixed_texts
 from teamsheet.llm.near_duplicates import near_duplicates
 from teamsheet.llm.secrets import found_secrets, redacted
-from teamsheet.llm.tables import written
+from teamsheet.llm.tables import numbered, written
 from teamsheet.llm.toxicity import toxicity_scores
 
 
@@ -43,9 +43,13 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents of the mix, with the number of words it takes of each (more than the text has if repeated)."""
-    taken = mixed_sources(docs).groupBy("doc_id").agg(F.max("taken").alias("taken")).where("taken > 0")
-    return docs.join(taken, "doc_id").select(*docs.columns, "taken")
+    """The texts of the mix, with their number of words in ``taken``.
+
+    A document is repeated for every epoch of its source, and the copy at the end of the source's budget is
+    cut there, so that the words of each source add up to its target.
+    """
+    rows = numbered(docs, "_row")
+    return mixed_texts(rows, mixed_sources(rows, others=("_row",)), "_row").select(*docs.columns, "taken")
 
 
 STAGES = [

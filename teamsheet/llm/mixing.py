@@ -22,6 +22,12 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long"), F.lit(0).cast("long"))
 
 
+def first_words(text: Column, n: Column) -> Column:
+    """The text up to the end of its n-th word and the white space after it."""
+    words = F.regexp_extract_all(text, F.lit(r"(?:^[\x20\x09-\x0D]++)?[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+"), F.lit(0))
+    return F.array_join(F.slice(words, F.lit(1), n.cast("int")), "")
+
+
 def source_targets(sizes: dict[str | None, int], weights: tuple[float, ...], share: float, most_epochs: float) -> dict[str | None, float]:
     """Words to take from each source.
 
@@ -45,16 +51,17 @@ def source_targets(sizes: dict[str | None, int], weights: tuple[float, ...], sha
 
 
 def mixed_sources(
-    docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, most_epochs: float = MOST_EPOCHS, seed: int = 0
+    docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, most_epochs: float = MOST_EPOCHS, seed: int = 0,
+    others: tuple[str, ...] = (),
 ) -> DataFrame:
     """(doc_id, source, size, source_size, target, taken) for every row of ``docs`` (doc_id, source, text).
 
     ``taken`` is the number of the document's words in the mix: whole epochs of its source, then the
     part that lies before the cut in the last one. It adds up to each source's target, rounded down. A
     null or blank text has no words and is never taken. Rows that repeat a doc_id are taken one by one.
-    The sources must be few enough to be listed on the driver.
+    The sources must be few enough to be listed on the driver. Columns named in ``others`` are kept too.
     """
-    sized = docs.select("doc_id", F.col("source").cast("string").alias("source"), word_count(F.col("text")).alias("size"))
+    sized = docs.select("doc_id", F.col("source").cast("string").alias("source"), word_count(F.col("text")).alias("size"), *others)
     sized = sized.withColumn("place", F.xxhash64("doc_id", F.lit(seed))).checkpoint()
     totals = {r.source: (r.size, r.n) for r in sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()}
     targets = source_targets({s: size for s, (size, _) in totals.items()}, weights, share, most_epochs)
@@ -78,7 +85,23 @@ def mixed_sources(
     epochs = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0)
     rest = budget - epochs * F.col("source_size") - F.col("offset") - F.col("before")
     taken = epochs * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest))
-    return placed.select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"))
+    return placed.select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"), *others)
+
+
+def mixed_texts(docs: DataFrame, plan: DataFrame, key: str) -> DataFrame:
+    """The texts of the mix: every row of ``docs`` once for each epoch that takes it, with its words in ``taken``.
+
+    ``plan`` (key, size, taken) has the words to take of each row. What is left after whole copies becomes
+    a copy that is cut after so many words. ``key`` must be unique and not null in both tables.
+    """
+    copies = F.transform(
+        F.sequence(F.lit(0).cast("long"), F.floor((F.col("_taken") - 1) / F.col("_size"))), lambda i: F.least("_size", F.col("_taken") - i * F.col("_size"))
+    )
+    wanted = plan.where("taken > 0").select(key, F.col("size").alias("_size"), F.col("taken").alias("_taken"))
+    rows = docs.join(wanted, key).withColumn("taken", F.explode(copies))
+    cut = F.col("taken") < F.col("_size")
+    rows = rows.withColumn("text", F.when(cut, first_words(F.col("text"), F.col("taken"))).otherwise(F.col("text")))
+    return rows.withColumn("n_chars", F.when(cut, F.char_length("text").cast("long")).otherwise(F.col("n_chars"))).drop("_size", "_taken")
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from teamsheet.session import work_dir
 
@@ -16,3 +17,8 @@ def written(rows: DataFrame, name: str, options: dict[str, object] | None = None
     path = f"{work_dir(rows.sparkSession, name)}/rows"
     rows.write.options(**(options or {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def numbered(rows: DataFrame, key: str) -> DataFrame:
+    """Writes the rows with a number of their own in the column ``key``, which stays the same however often they are read."""
+    return written(rows.withColumn(key, F.monotonically_increasing_id()), "numbered")

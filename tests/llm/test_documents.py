@@ -143,3 +143,22 @@ def test_pipeline_keeps_the_columns_and_clean_documents(spark):
         assert kept.count() > 0.7 * docs.count()
         docs = spark.createDataFrame(kept.toArrow())
     assert corpus_pipeline.mix_sources(spark, docs, folder).where("taken <= 0").count() == 0
+
+
+def test_mix_writes_as_many_words_as_each_source_should_give(spark):
+    rng = random.Random(5)
+    texts = [rng.choice(["", " \n"]) + rng.choice([" ", "\t\n"]).join(f"é{i}w{k}" for k in range(rng.randrange(30))) for i in range(300)]
+    rows = [(i if i % 7 else None, t, rng.choice(["a", "b", "b", "b", "c", None]), len(t)) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame([*rows, (1, None, "a", None)], f"{DOCS}, n_chars long")
+    mix = corpus_pipeline.mix_sources(spark, docs, "").collect()
+    sizes = {}
+    for _, text, source, _ in rows:
+        sizes[source] = sizes.get(source, 0) + len(text.split())
+    written = dict.fromkeys(sizes, 0)
+    for r in mix:
+        assert len(r.text.split()) == r.taken and len(r.text) == r.n_chars
+        written[r.source] += r.taken
+    assert written == {s: int(t) for s, t in mixing.source_targets(sizes, mixing.WEIGHTS, mixing.SHARE, mixing.MOST_EPOCHS).items()}
+    assert sum(r.text not in texts for r in mix) <= len(sizes)
+    assert all(any(t.startswith(r.text) for t in texts) for r in mix)
+    assert any(r.doc_id is None for r in mix)
