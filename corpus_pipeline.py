@@ -25,8 +25,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one document of each group of near copies."""
-    return without(docs, "doc_id", near_duplicates(docs).where("not kept").select("doc_id"))
+    """Keeps one row of each group of near copies: that with the smallest doc_id, null last."""
+    rows = numbered(docs, "_row")
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    groups = written(groups.join(rows.select("_row", "doc_id"), "_row"), "groups")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
+    copies = groups.select("_row").join(first.select("first._row"), "_row", "left_anti")
+    return without(rows, "_row", written(copies, "copies")).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

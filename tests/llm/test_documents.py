@@ -162,3 +162,11 @@ def test_mix_writes_as_many_words_as_each_source_should_give(spark):
     assert sum(r.text not in texts for r in mix) <= len(sizes)
     assert all(any(t.startswith(r.text) for t in texts) for r in mix)
     assert any(r.doc_id is None for r in mix)
+
+
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    one, two, three = (" ".join(f"{c}{i}" for i in range(40)) for c in "abc")
+    rows = [(5, one), (5, one), (7, two), (7, three), (6, two + " more"), (None, three), (None, one), (None, "alone"), (None, "alone"), (8, None), (8, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(5, one), (6, two + " more"), (7, three), (None, "alone"), (8, None), (8, None)], key=str)
