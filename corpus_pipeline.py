@@ -36,8 +36,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Removes documents that contain a passage of a benchmark item."""
-    hits = benchmark_hits(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return without(docs, "doc_id", written(hits.where("n_hit > 0").select("doc_id"), "contaminated"))
+    rows = numbered(docs, "_row")
+    hits = benchmark_hits(rows.select(F.col("_row").alias("doc_id"), "text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return without(rows, "_row", written(hits.where("n_hit > 0").select("doc_id"), "contaminated")).select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

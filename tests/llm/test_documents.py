@@ -170,3 +170,22 @@ def test_one_row_of_each_group_of_near_copies_stays(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
     assert sorted(kept, key=str) == sorted([(5, one), (6, two + " more"), (7, three), (None, "alone"), (8, None), (8, None)], key=str)
+
+
+def test_every_stage_treats_rows_without_an_id_like_others(spark, scratch):
+    # Texts and the password are made up for the test.
+    passage, toxic = " ".join(f"item{i}" for i in range(12)), "vile hateful slur"
+    spark.createDataFrame([("q", passage)], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    spark.createDataFrame([(i, int(i < 40)) for i in range(80)], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    clean = [" ".join(f"word{random.Random(i).randrange(50)}n{k}" for k in range(20)) for i in range(80)]
+    known = [(i, f"{toxic} {t}" if i < 40 else t, "a") for i, t in enumerate(clean)]
+
+    def left(stage, texts, others=()):
+        docs = spark.createDataFrame([*others, *((None, t, "a") for t in texts)], DOCS).withColumn("n_chars", F.char_length("text").cast("long"))
+        return sorted(r.text for r in stage(spark, docs, scratch).where("doc_id is null").collect())
+
+    assert left(corpus_pipeline.drop_toxic, [f"{toxic} {toxic}", "word1n1 word2n2"], known) == ["word1n1 word2n2"]
+    assert left(corpus_pipeline.drop_near_duplicates, ["a b c d e f", "a b c d e f", "other"]) == ["a b c d e f", "other"]
+    assert left(corpus_pipeline.drop_contaminated, [f"see {passage} there", "other"]) == ["other"]
+    assert left(corpus_pipeline.redact_secrets, ["password: abc1234", "other"]) == ["[SECRET]", "other"]
+    assert sum(len(t.split()) for t in left(corpus_pipeline.mix_sources, ["a b c d", "e f"])) == 9
