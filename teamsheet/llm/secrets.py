@@ -15,8 +15,6 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from teamsheet.llm.samples import bounded_sample
-
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
@@ -28,7 +26,8 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 #: Log-likelihood ratio, in nats, from which a string counts as random.
 LEAST_RATIO = 15.0
 PRIOR_PAIRS = 20
-MOST_SECRET_DOCUMENTS, MOST_PLAIN_DOCUMENTS = 20_000, 500
+#: Least share of the prior in what follows a character, so that a rare pair weighs the same in a corpus of any size.
+PRIOR_SHARE = 0.005
 
 SPAN = "struct<start:int,kind:int,end:int>"
 
@@ -68,36 +67,39 @@ def with_base_spans(docs: DataFrame) -> DataFrame:
 
 
 def _pair_counts(strings: DataFrame) -> dict[str, int]:
-    """How often each two characters are neighbours in the column ``string``. At most 66 x 66 rows."""
-    pairs = strings.where(F.char_length("string") > 1).select(
-        F.explode(F.transform(F.sequence(F.lit(1), F.char_length("string") - 1), lambda i: F.substring(F.col("string"), i, F.lit(2)))).alias("pair")
-    )
-    return {r.pair: r["count"] for r in pairs.groupBy("pair").count().collect()}
+    """How often each two characters are neighbours in the column ``string``. At most 66 x 66 rows.
+
+    Equal strings are counted first, so that each is taken apart once.
+    """
+    counted = strings.where(F.char_length("string") > 1).groupBy("string").count()
+    pairs = F.transform(F.sequence(F.lit(1), F.char_length("string") - 1), lambda i: F.substring(F.col("string"), i, F.lit(2)))
+    return {r.pair: r.n for r in counted.select("count", F.explode(pairs).alias("pair")).groupBy("pair").agg(F.sum("count").alias("n")).collect()}
 
 
 def log_ratios(random: dict[str, int], ordinary: dict[str, int]) -> list[float]:
     """Log of P(next | character) in random strings over that in ordinary ones, by the places in ALPHABET.
 
-    Every character starts with PRIOR_PAIRS pairs spread evenly over its successors. The model of random
-    strings is also half even, as those in the samples show few of the possible alphabets.
+    Every character starts with PRIOR_PAIRS pairs, or PRIOR_SHARE of its own if these are more, spread evenly
+    over its successors. The model of random strings is also half even, as those that the patterns find show
+    few of the possible alphabets.
     """
-    out = []
-    for a in ALPHABET:
-        sums = [sum(c.get(a + b, 0) for b in ALPHABET) + PRIOR_PAIRS for c in (random, ordinary)]
-        for b in ALPHABET:
-            p, q = ((c.get(a + b, 0) + PRIOR_PAIRS / len(ALPHABET)) / total for c, total in zip((random, ordinary), sums))
-            out.append(round(math.log((p + 1 / len(ALPHABET)) / 2 / q), 2))
-    return out
+
+    def chances(counts: dict[str, int], a: str) -> list[float]:
+        own = [counts.get(a + b, 0) for b in ALPHABET]
+        prior = max(PRIOR_PAIRS, PRIOR_SHARE * sum(own))
+        return [(n + prior / len(ALPHABET)) / (sum(own) + prior) for n in own]
+
+    return [round(math.log((p + 1 / len(ALPHABET)) / 2 / q), 2) for a in ALPHABET for p, q in zip(chances(random, a), chances(ordinary, a))]
 
 
 def learned_ratios(docs: DataFrame) -> list[float]:
-    """Trains both models on a bounded sample: values that the patterns find, and words of texts without them."""
+    """Trains both models on all documents: on the values that the patterns find, and on the words around them."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    labelled = bounded_sample(docs, MOST_SECRET_DOCUMENTS).select(
+    labelled = docs.select(
         F.explode(F.concat(F.regexp_extract_all(text, F.lit(ASSIGN), F.lit(2)), _matches(text, ACCESS), _matches(text, HEX))).alias("string")
     )
     plain = F.regexp_replace(F.regexp_replace(F.regexp_replace(text, ASSIGN, " "), ACCESS, " "), HEX, " ")
-    words = bounded_sample(docs, MOST_PLAIN_DOCUMENTS).select(F.explode(_matches(plain, "[A-Za-z0-9_-]{2,}")).alias("string"))
+    words = docs.select(F.explode(_matches(plain, "[A-Za-z0-9_-]{2,}")).alias("string"))
     return log_ratios(_pair_counts(labelled.where(F.char_length("string") >= 16)), _pair_counts(words))
 
 

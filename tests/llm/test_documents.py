@@ -189,3 +189,12 @@ def test_every_stage_treats_rows_without_an_id_like_others(spark, scratch):
     assert left(corpus_pipeline.drop_contaminated, [f"see {passage} there", "other"]) == ["other"]
     assert left(corpus_pipeline.redact_secrets, ["password: abc1234", "other"]) == ["[SECRET]", "other"]
     assert sum(len(t.split()) for t in left(corpus_pipeline.mix_sources, ["a b c d", "e f"])) == 9
+
+
+def test_identifiers_of_a_small_source_are_not_taken_for_secrets(spark):
+    # Identifiers and keys are made up for the test.
+    name = "XQ-ZJ_VK-WQ_XJ-ZK_VQ"
+    plain = "some ordinary identifier_of_some_length and other words that stand here " * 3
+    rows = [(i, f"{name} " * 100 if i in (11, 12) else f"api_key={random.Random(i).randbytes(12).hex()} {plain}") for i in range(3_000)]
+    found = secrets.found_secrets(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: len(r.spans) for r in found.where("doc_id in (10, 11, 12)").collect()} == {10: 1, 11: 0, 12: 0}
