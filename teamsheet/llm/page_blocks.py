@@ -6,9 +6,15 @@ import html
 import re
 from dataclasses import dataclass
 
+_ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*'|["'])*+"""
+#: What a page doesn't show as text. Only comments, scripts and styles run to the end of the page if nothing ends them.
+_UNSEEN = re.compile(
+    rf"<!--.*?(?:-->|\Z)|<(?P<raw>script|style)(?=[\s/>]){_ATTRIBUTES}(?:(?<=/)>|>.*?(?:</(?P=raw)\s*>|\Z))"
+    rf"|<(?P<close>/?)(?P<tag>noscript|template|textarea|select|svg|title)(?=[\s/>]){_ATTRIBUTES}(?P<empty>(?<=/))?>",
+    re.I | re.S,
+)
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|textarea|select|svg|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<[!?][^>]*>|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*?)>|(?P<text>[^<]+|<)",
+    r"<[!?][^>]*>|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*?)>|(?P<text>[^<]+|<)",
     re.I | re.S,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -23,6 +29,28 @@ class Block:
     link_share: float
 
 
+def seen(page: str) -> str:
+    """The page without comments, scripts, styles, form fields, pictures and other elements that show no text.
+
+    Of an empty element, or one that nothing ends, only the tag is left out.
+    """
+    cuts: list[tuple[int, int]] = []
+    opened: dict[str, list[int]] = {}
+    for found in _UNSEEN.finditer(page):
+        start, tag = found.start(), (found["tag"] or "").lower()
+        if found["close"] and opened.get(tag):
+            # The cuts since the start tag, and what was opened since, lie within this one.
+            at = opened[tag][-1]
+            start = cuts[at][0]
+            del cuts[at:]
+            opened = {name: [place for place in places if place < at] for name, places in opened.items()}
+        elif tag and not found["close"] and found["empty"] is None:
+            opened.setdefault(tag, []).append(len(cuts))
+        cuts.append((start, found.end()))
+    ends = [0, *(end for _, end in cuts)]
+    return "".join(page[end:start] for end, start in zip(ends, [*(start for start, _ in cuts), len(page)]))
+
+
 def blocks(page: str) -> list[Block]:
     """The page's blocks in order. Scripts, styles, comments, markup and form fields are left out.
 
@@ -42,7 +70,7 @@ def blocks(page: str) -> list[Block]:
         parts.clear()
         linked = 0
 
-    for token in _TOKEN.finditer(page):
+    for token in _TOKEN.finditer(seen(page)):
         if token["text"]:
             parts.append(token["text"])
             linked += len(token["text"]) if in_link else 0

@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from teamsheet.llm import main_text, urls, vector_search, warc
+from teamsheet.llm.page_blocks import blocks
 
 
 def test_archive_round_trip_and_filters(spark, scratch):
@@ -58,6 +59,18 @@ def test_main_text_leaves_page_furniture_out(spark):
     assert got[1] == (want, len(want)) and got[2] == ("", 0) and got[3] == ("", 0)
 
 
+def test_only_what_is_closed_is_left_out():
+    shown = lambda page: [b.text for b in blocks(page)]
+    for tag in ("svg", "select", "noscript", "template", "textarea", "title"):
+        for start in (f'<{tag} label="a > b" />', f"<{tag}/>", f"<{tag}>"):
+            assert shown(f"{start}<p>One</p><{tag}>unseen</{tag}><p>Two</p>") == ["One", "Two"]
+            assert shown(f"{start}<p>One</p>") == ["One"]
+    assert shown("<svg>a<svg>b<g/></svg>c</svg><p>One</p>") == ["One"]
+    assert shown("<select>a<svg>b</select><p>One</p></svg><p>Two</p>") == ["One", "Two"]
+    assert shown("<script src='a.js'/><p>One</p><script>if (a < b) c</script><p>Two</p><style>p {}") == ["One", "Two"]
+    assert shown("<p>One</p><!-- <p>unseen</p>") == ["One"]
+
+
 def test_neighbours_equal_brute_force(spark):
     rng = np.random.default_rng(0)
     vectors = np.vstack([rng.normal(size=(700, 24)) + rng.integers(0, 4, (700, 1)), np.ones((60, 24))]).round(3)
