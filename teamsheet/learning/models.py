@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from teamsheet.functions.constants import SELECTION_FEATURES
+from teamsheet.learning.boosting import DrawnTrees, DrawnTreesModel
 from teamsheet.learning.neighbours import oversample_minority
 from teamsheet.learning.prep import PrincipalComponents, Standardizer
 
@@ -86,8 +87,7 @@ def family_grid(family: str) -> list[dict]:
 def make_classifier(family: str, params: dict, seed: int = SEED, max_bins: int = 32):
     """The MLlib estimator of a family at one grid point.
 
-    Boosting uses MLlib's GBT; row subsampling is per tree and column
-    subsampling is per split node (MLlib has no per-tree column sampling).
+    Plain boosting is MLlib's. Stochastic boosting draws rows and features for each tree.
     """
     if family == "random_forest":
         return RandomForestClassifier(
@@ -97,13 +97,20 @@ def make_classifier(family: str, params: dict, seed: int = SEED, max_bins: int =
             seed=seed,
             maxBins=max_bins,
         )
-    col = params.get("column_subsample", 1.0)
+    if family == "stochastic_boosting":
+        return DrawnTrees(
+            rounds=params["trees"],
+            max_depth=params["max_depth"],
+            rate=params["learning_rate"],
+            row_share=params.get("row_subsample", 1.0),
+            feature_share=params.get("column_subsample", 1.0),
+            max_bins=max_bins,
+            seed=seed,
+        )
     return GBTClassifier(
         maxIter=params["trees"],
         maxDepth=params["max_depth"],
         stepSize=params["learning_rate"],
-        subsamplingRate=params.get("row_subsample", 1.0),
-        featureSubsetStrategy="all" if col >= 1.0 else str(col),
         seed=seed,
         maxBins=max_bins,
         checkpointInterval=10,
@@ -162,7 +169,10 @@ class SelectionModel:
         spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(
             f"{path}/meta"
         )
-        self.model.write().overwrite().save(f"{path}/classifier")
+        if isinstance(self.model, DrawnTreesModel):
+            self.model.save(f"{path}/classifier")
+        else:
+            self.model.write().overwrite().save(f"{path}/classifier")
 
     @staticmethod
     def load(path: str) -> SelectionModel:
@@ -171,7 +181,9 @@ class SelectionModel:
         meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
         std = Standardizer(meta["features"], meta["means"], meta["sds"])
         prep = PrincipalComponents(std, np.array(meta["eigenvalues"]), np.array(meta["vectors"]), meta["k"])
-        loader = RandomForestClassificationModel if meta["family"] == "random_forest" else GBTClassificationModel
+        loader = {"random_forest": RandomForestClassificationModel, "gradient_boosting": GBTClassificationModel}.get(
+            meta["family"], DrawnTreesModel
+        )
         return SelectionModel(meta["family"], meta["params"], prep, loader.load(f"{path}/classifier"), meta["features"])
 
 
