@@ -5,6 +5,7 @@ one task. :func:`distributed_rank` instead range-partitions the rows by
 (group, order) -- Spark samples the sort keys, so one huge group is split
 across many tasks -- numbers rows inside each partition, and shifts the
 numbers by the group's row counts in earlier partitions.
+:func:`distributed_running_sums` adds columns up in the same way.
 """
 
 from __future__ import annotations
@@ -32,3 +33,17 @@ def distributed_rank(df: DataFrame, groups: list[str], order: list[Column], out:
         .withColumn(out, (F.col("_off") + F.col("_rn")).cast("bigint"))
         .drop("_pid", "_rn", "_off")
     )
+
+
+def distributed_running_sums(df: DataFrame, groups: list[str], order: str, columns: list[str]) -> DataFrame:
+    """Replaces each column by its sum over the group's rows up to this one. ``order`` must differ within a group."""
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    tagged = df.repartitionByRange(n, *groups, order).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    parts = tagged.groupBy(*groups, "_pid").agg(*(F.sum(c).alias(c) for c in columns))
+    offsets = parts.select(*groups, "_pid", *(F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_off_{c}") for c in columns))
+    within = Window.partitionBy(*groups, "_pid").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    local = tagged.withColumns({c: F.sum(c).over(within) for c in columns}).join(offsets, [*groups, "_pid"])
+    return local.withColumns({c: F.col(c) + F.col(f"_off_{c}") for c in columns}).select(*df.columns)

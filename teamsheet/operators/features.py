@@ -95,13 +95,17 @@ def coach_rating_resolution(roster: DataFrame, coach_overrides: DataFrame, train
     )
 
 
-def selection_training_table(training: DataFrame, appearances: DataFrame, coach_overrides: DataFrame) -> DataFrame:
+def selection_training_table(
+    training: DataFrame, appearances: DataFrame, coach_overrides: DataFrame, draw_ratings: bool = True
+) -> DataFrame:
     """The labelled selection table: eight model features per training row and the label.
 
     Stored power, skills, match frequency and experience are kept as given;
     average goals and assists are recomputed from appearances; the coach
     rating prefers an override, then the row's stored value, then a draw.
+    Without ``draw_ratings`` an unknown rating stays null.
     """
+    drawn = [drawn_coach_rating()] if draw_ratings else []
     stats = player_appearance_stats(appearances).select(
         F.col("player_name").alias("name"), F.col("avg_goals").alias("_g"), F.col("avg_assists").alias("_a")
     )
@@ -115,7 +119,7 @@ def selection_training_table(training: DataFrame, appearances: DataFrame, coach_
         "offensive_skill",
         F.coalesce("_g", F.lit(0.0)).alias("avg_goals"),
         F.coalesce("_a", F.lit(0.0)).alias("avg_assists"),
-        F.coalesce("_override", "coach_rating", drawn_coach_rating()).cast("bigint").alias("coach_rating"),
+        F.coalesce("_override", "coach_rating", *drawn).cast("bigint").alias("coach_rating"),
         F.col("selected").cast("double").alias("label"),
     )
 

@@ -18,19 +18,22 @@ def eligible_scoring_rows(
     appearances: DataFrame,
     coach_overrides: DataFrame,
     training: DataFrame,
+    draw_ratings: bool = True,
 ) -> DataFrame:
     """Eligible rows of each requested team with the eight model features.
 
     Power and skills come from the roster row; frequency counts appearances
     for the row's team; experience and averages span all teams (0 when
-    none); the coach rating is resolved per name.
+    none); the coach rating is resolved per name. Without ``draw_ratings``
+    an unknown rating stays null.
     """
     rows = eligibility.eligible_rows(valid, roster, substitutes, warmups)
     stats = player_appearance_stats(appearances).select(
         F.col("player_name").alias("name"), "experience", "avg_goals", "avg_assists"
     )
     freq = team_match_frequency(appearances).withColumnRenamed("player_name", "name")
-    ratings = features.coach_rating_resolution(roster, coach_overrides, training).select("name", "coach_rating")
+    ratings = features.coach_rating_resolution(roster, coach_overrides, training)
+    ratings = ratings.select("name", F.when(F.lit(draw_ratings) | (F.col("rating_source") != "drawn"), F.col("coach_rating")).alias("coach_rating"))
     out = (
         rows.join(stats, "name", "left")
         .join(freq, ["team_name", "name"], "left")

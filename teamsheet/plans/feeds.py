@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from teamsheet.learning import metrics
-from teamsheet.operators import appearance_stats, features, fixtures, quality, tactics
+from teamsheet.operators import appearance_stats, features, feed_repair, fixtures, form, quality, tactics
 from teamsheet.session import work_dir
 from teamsheet.sources import files
 from teamsheet.sources.schemas import MATCH_HISTORY, TABLES
@@ -29,6 +29,20 @@ def player_appearance_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return appearance_stats.player_appearance_stats(_tables(spark, base_dir).appearances)
 
 
+def player_form_before_match(spark: SparkSession, base_dir: str) -> DataFrame:
+    return form.player_form_before_match(_tables(spark, base_dir).appearances)
+
+
+def appearance_feed_repair(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the repaired feed and the quarantined rows, and return the repaired feed as read back."""
+    t = _tables(spark, base_dir)
+    out = out_dir or work_dir(spark, "appearance-feed")
+    repaired = feed_repair.repaired_appearances(t.appearances, t.roster)
+    repaired.write.mode("overwrite").parquet(f"{out}/repaired")
+    feed_repair.quarantined_appearances(t.appearances).write.mode("overwrite").parquet(f"{out}/quarantine")
+    return spark.read.schema(repaired.schema).parquet(f"{out}/repaired")
+
+
 def latest_fixture_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return fixtures.latest_fixture_requests(_tables(spark, base_dir).appearances)
 

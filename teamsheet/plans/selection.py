@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from teamsheet.functions.constants import DEFENSIVE_STYLE, OFFENSIVE_FOCUS, PACE, SELECTION_FEATURES
 from teamsheet.learning import forest, models
-from teamsheet.operators import lineup, positions, reports, tactics
+from teamsheet.operators import backtest, lineup, positions, reports, tactics
 from teamsheet.operators.fixtures import REQUEST_KEY, rejected_requests, valid_requests
 from teamsheet.operators.scoring import eligible_scoring_rows
 from teamsheet.plans import learning as learning_jobs
@@ -103,6 +103,12 @@ def squad_selection(
     return written
 
 
+def selection_backtest(spark: SparkSession, base_dir: str, since: str = "2024-07-01") -> DataFrame:
+    """How many of each later match's starters a model of the earlier matches picks, beside the performance score."""
+    t = _tables(spark, base_dir)
+    return backtest.selection_backtest(t.appearances, t.roster, since)
+
+
 def _plan_training(t: Tables) -> DataFrame:
     table = tactics.plan_feature_table(t.match_history, t.roster)
     means = ["avg_offensive_skill", "avg_defensive_skill", "avg_speed", "avg_stamina"]

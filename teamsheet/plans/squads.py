@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from teamsheet.functions.constants import SELECTION_FEATURES
 from teamsheet.functions.scores import total_performance_score
-from teamsheet.operators import eligibility, features, lineup, opponents, positions, reports, tactics
+from teamsheet.operators import drift, eligibility, features, lineup, opponents, positions, reports, role_squads, tactics
 from teamsheet.operators.fixtures import REQUEST_KEY, request_opponents, valid_requests
+from teamsheet.operators.scoring import eligible_scoring_rows
 from teamsheet.session import work_dir
 from teamsheet.sources import files
 from teamsheet.sources.tables import Tables
@@ -121,6 +123,21 @@ def rule_squad_selection(spark: SparkSession, base_dir: str) -> DataFrame:
     return rule_squad_rows(rule_squad(_tables(spark, base_dir)))
 
 
+def role_balanced_squads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each valid request's best-filled formation, with a gap where no eligible player has the role."""
+    t = _tables(spark, base_dir)
+    return role_squads.role_balanced_squads(valid_requests(t.requests, t.appearances), t.roster, t.substitutes, t.warmups)
+
+
+def selection_feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distance between the training rows and the players to be scored, for every model feature."""
+    t = _tables(spark, base_dir)
+    training = features.selection_training_table(t.training, t.appearances, t.coach_overrides, draw_ratings=False)
+    valid = valid_requests(t.requests, t.appearances)
+    rows = eligible_scoring_rows(valid, t.roster, t.substitutes, t.warmups, t.appearances, t.coach_overrides, t.training, draw_ratings=False)
+    return drift.feature_drift(training, rows.join(valid, "team_name"), SELECTION_FEATURES)
+
+
 def unplaced_players(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
     top = lineup.rule_lineup(t.requests, t.roster, t.substitutes, t.warmups, t.appearances)
