@@ -58,6 +58,12 @@ def request_opponents(requests: DataFrame) -> DataFrame:
     return requests.groupBy(*REQUEST_KEY).agg(F.max("opponent").alias("opponent"))
 
 
+def rejected_opponents(requests: DataFrame) -> DataFrame:
+    """The opponents that ``request_opponents`` passes over, because the request names another one too."""
+    named = requests.where(F.col("opponent").isNotNull()).select(*REQUEST_KEY, "opponent").distinct()
+    return named.join(request_opponents(requests), [*REQUEST_KEY, "opponent"], "left_anti").withColumn("reason", F.lit("other_opponent"))
+
+
 def latest_fixture_requests(appearances: DataFrame) -> DataFrame:
     """Each team's latest match date and every opponent it met that day, with the row count.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def column_profile(table_name: str, df: DataFrame) -> DataFrame:
-    """Row count, nulls, distinct non-null values and repeated rows for every column of a table.
+    """Row count, nulls, distinct non-null values and repeated rows for every column of a table, 0 if it has no rows.
 
     Values are unpivoted to (column, value) pairs and reduced to distinct pairs
     with map-side combining; whole-row repeats come from one grouping by all
@@ -32,10 +32,12 @@ def column_profile(table_name: str, df: DataFrame) -> DataFrame:
         .agg(F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("bigint").alias("repeated_rows"))
         .withColumn("table_name", F.lit(table_name))
     )
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("row_count", "null_count", "distinct_count")]
     return (
-        per_column.withColumn("table_name", F.lit(table_name))
+        df.sparkSession.createDataFrame([(table_name, c) for c in cols], "table_name string, column_name string")
+        .join(per_column, "column_name", "left")
         .join(whole, "table_name", "inner")
-        .select("table_name", "column_name", "row_count", "null_count", "distinct_count", "repeated_rows")
+        .select("table_name", "column_name", *counts, "repeated_rows")
     )
 
 

@@ -100,8 +100,8 @@ def rule_plan(
 
 
 def lineup_members(match_history: DataFrame) -> Column:
-    """The listed names of a recorded line-up: split on commas, trimmed, empties dropped."""
-    pieces = F.transform(F.split(F.col("selected_players"), ","), lambda x: F.trim(x))
+    """The listed names of a recorded line-up: split on commas, without white space around them, empties dropped."""
+    pieces = F.transform(F.split(F.col("selected_players"), ","), lambda x: F.regexp_replace(x, r"^\s+|\s+$", ""))
     return F.filter(pieces, lambda x: x != F.lit(""))
 
 
@@ -248,7 +248,7 @@ SQUAD_TACTIC_BANDS_SQL = BANDS_CTE + "SELECT * FROM bands\n"
 HISTORY_LINEUP_MEMBERS_SQL = """
 WITH pieces AS (
   SELECT match_date, team_name, opponent,
-         list_filter(list_transform(string_split(selected_players, ','), lambda x: trim(x)), lambda x: x <> '') AS names
+         list_filter(list_transform(string_split(selected_players, ','), lambda x: regexp_replace(x, '^\\s+|\\s+$', '', 'g')), lambda x: x <> '') AS names
   FROM match_history WHERE selected_players IS NOT NULL)
 SELECT match_date, team_name, opponent, i::BIGINT AS member_no, names[i] AS name
 FROM pieces, range(1, len(names) + 1) t(i)
@@ -273,8 +273,8 @@ WITH h AS (
   SELECT row_number() OVER () AS hid, * FROM match_history
   WHERE selected_players IS NOT NULL AND {_COMPLETE}),
 m AS (
-  SELECT DISTINCT hid, trim(x) AS name
-  FROM h, unnest(string_split(selected_players, ',')) t(x) WHERE trim(x) <> ''),
+  SELECT DISTINCT hid, regexp_replace(x, '^\\s+|\\s+$', '', 'g') AS name
+  FROM h, unnest(string_split(selected_players, ',')) t(x) WHERE regexp_matches(x, '\\S')),
 r AS (
   SELECT m.hid, m.name, ro.offensive_skill, ro.defensive_skill, ro.speed, ro.stamina
   FROM m JOIN h ON m.hid = h.hid JOIN roster ro ON ro.team_name = h.team_name AND ro.name = m.name)

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from teamsheet.functions.constants import SELECTION_FEATURES
 from teamsheet.functions.scores import total_performance_score
 from teamsheet.operators import drift, eligibility, features, lineup, opponents, positions, reports, role_squads, tactics
-from teamsheet.operators.fixtures import REQUEST_KEY, request_opponents, valid_requests
+from teamsheet.operators.fixtures import REQUEST_KEY, rejected_opponents, request_opponents, valid_requests
 from teamsheet.operators.scoring import eligible_scoring_rows
 from teamsheet.session import work_dir
 from teamsheet.sources import files
@@ -144,8 +144,10 @@ def unplaced_players(spark: SparkSession, base_dir: str) -> DataFrame:
     return positions.unplaced_players_of(top, t.training, t.positions)
 
 
-def opponent_selection(spark: SparkSession, base_dir: str) -> DataFrame:
+def opponent_selection(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Shortlist opposing players. Second opponents named for one request are written to a rejects table."""
     t = _tables(spark, base_dir)
+    rejected_opponents(t.requests).write.mode("overwrite").parquet(f"{out_dir or work_dir(spark, 'opponents')}/rejected")
     top = lineup.rule_lineup(t.requests, t.roster, t.substitutes, t.warmups, t.appearances)
     cands = opponents.opponent_candidates(t.requests, top, t.appearances)
     return opponents.select_opponents(cands, t.roster, t.appearances)
