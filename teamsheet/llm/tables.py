@@ -19,6 +19,11 @@ def written(rows: DataFrame, name: str, options: dict[str, object] | None = None
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def numbered(rows: DataFrame, key: str) -> DataFrame:
-    """Writes the rows with a number of their own in the column ``key``, which stays the same however often they are read."""
-    return written(rows.withColumn(key, F.monotonically_increasing_id()), "numbered")
+def packed(rows: DataFrame) -> DataFrame:
+    """Writes every row as a struct ``row`` beside a number of its own in ``key``.
+
+    The key stays the same however often the table is read, and no column of the rows can clash with those that
+    later steps add. ``select("row.*")`` brings the columns back.
+    """
+    columns = [F.col("`" + c.replace("`", "``") + "`") for c in rows.columns]
+    return written(rows.select(F.monotonically_increasing_id().alias("key"), F.struct(*columns).alias("row")), "packed")

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from teamsheet.llm.samples import bounded_sample, held_out
 from teamsheet.llm.words import PUNCTUATION, hashed_words, mixed, slices
 
-MOST_CONFIRMED, MOST_UNLABELLED = 5_000, 15_000
 VOCABULARY = 1024
 #: Standard errors by which a word must be more frequent in confirmed texts than in others.
 LEAST_EXCESS = 3.0
@@ -47,18 +46,18 @@ def _word_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _counts(words: np.ndarray, bounds: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
-    """How often each text has each word of the sorted vocabulary, at most 255 times."""
+    """Log of 1 + how often each text has each word of the sorted vocabulary."""
     at = np.searchsorted(vocabulary, words)
     at[at == len(vocabulary)] = 0
     known = np.flatnonzero(vocabulary[at] == words) if len(vocabulary) else np.empty(0, int)
     text = np.searchsorted(bounds, known, "right") - 1
     n = np.bincount(text * len(vocabulary) + at[known], minlength=(len(bounds) - 1) * len(vocabulary))
-    return np.minimum(n, 255).astype(np.uint8).reshape(len(bounds) - 1, len(vocabulary))
+    return np.log1p(n, dtype=np.float32).astype(np.float16).reshape(len(bounds) - 1, len(vocabulary))
 
 
 def _inputs(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Damped word counts, and the length of the text so that chance hits in long texts weigh less."""
-    return np.column_stack([np.log1p(counts, dtype=np.float32), np.log1p(sizes).astype(np.float32) / 10])
+    return np.column_stack([counts.astype(np.float32), np.log1p(sizes).astype(np.float32) / 10])
 
 
 def train(positive: np.ndarray, unlabelled: np.ndarray, prior: float, seed: int = 0) -> np.ndarray:
@@ -78,14 +77,14 @@ def train(positive: np.ndarray, unlabelled: np.ndarray, prior: float, seed: int
     return w
 
 
-def fit(confirmed: DataFrame, texts: DataFrame, prior: float) -> tuple[np.ndarray, np.ndarray]:
-    """(vocabulary, weights) from the confirmed and about MOST_UNLABELLED other documents (doc_id, text).
+def fit(confirmed: DataFrame, texts: DataFrame, prior: float, most_unlabelled: int) -> tuple[np.ndarray, np.ndarray]:
+    """(vocabulary, weights) from the confirmed and about most_unlabelled other documents (doc_id, text).
 
     The vocabulary is the words that are most over-represented in confirmed texts. Without
     confirmed documents it is empty and every text scores the prior.
     """
     rows = confirmed.select("text", F.lit(True).alias("confirmed"))
-    rows = rows.union(bounded_sample(texts, MOST_UNLABELLED).select("text", F.lit(False)))
+    rows = rows.union(bounded_sample(texts, most_unlabelled).select("text", F.lit(False)))
     n = {r.confirmed: r["count"] for r in rows.groupBy("confirmed").count().collect()}
     if not n.get(True) or not n.get(False):
         return np.empty(0, np.uint64), np.array([0, np.log(prior / (1 - prior))], np.float32)
@@ -106,7 +105,7 @@ def fit(confirmed: DataFrame, texts: DataFrame, prior: float) -> tuple[np.ndarra
 
     table = rows.mapInArrow(counted, "confirmed boolean, size long, counts binary").toArrow()
     kind = np.asarray(table["confirmed"].to_pylist(), bool)
-    counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint8).reshape(len(kind), len(vocabulary))
+    counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.float16).reshape(len(kind), len(vocabulary))
     inputs = _inputs(counts, table["size"].to_numpy())
     return vocabulary, train(inputs[kind], inputs[~kind], prior)
 
@@ -117,16 +116,17 @@ def scorer(vocabulary: np.ndarray, weights: np.ndarray) -> Callable[[Iterator[pa
             words, bounds = _tokens(batch.column("text"))
             inputs = _inputs(_counts(words, bounds, vocabulary), np.diff(bounds))
             found = 1 / (1 + np.exp(-np.clip(inputs @ weights[:-1] + weights[-1], -30, 30).astype(float)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found)], [*batch.schema.names, "score"])
+            yield pa.record_batch([batch.column("others"), pa.array(found)], ["others", "score"])
 
     return score
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Adds held_out, score and predicted to every row of ``docs`` (doc_id, text and any others).
+def toxicity_scores(docs: DataFrame, labels: DataFrame, most_confirmed: int = 5_000, most_unlabelled: int = 15_000) -> DataFrame:
+    """held_out, score and predicted for every row of ``docs`` (doc_id, text and any others), beside all columns but the text.
 
     ``labels`` (doc_id, toxic) confirms toxic documents; held-out documents teach nothing. The class
-    prior is the share of toxic documents among the labelled ones. A null or empty text is scored as a
+    prior is the share of toxic documents among the labelled ones. The classifier is fitted to samples of
+    about ``most_confirmed`` confirmed and ``most_unlabelled`` other documents, or to all if there are fewer. A null or empty text is scored as a
     text without any known word. Rows with a null doc_id are scored too. Columns that already have
     the names of the added ones are replaced.
     """
@@ -134,16 +134,16 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     rows = docs.select(F.struct(*others).alias("others"), F.col("text").cast("string"))
     taught = labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isNotNull())
     prior = taught.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
-    toxic_ids = F.broadcast(bounded_sample(taught.where("toxic = 1").select("doc_id").distinct(), MOST_CONFIRMED))
+    toxic_ids = F.broadcast(bounded_sample(taught.where("toxic = 1").select("doc_id").distinct(), most_confirmed))
     learnable = docs.where(~held_out(F.col("doc_id")) & F.col("doc_id").isNotNull()).select("doc_id", F.col("text").cast("string"))
-    model = fit(learnable.join(toxic_ids, "doc_id", "left_semi"), learnable, min(max(prior, 0.01), 0.9))
-    scored = rows.mapInArrow(scorer(*model), f"others {rows.schema['others'].dataType.simpleString()}, text string, score double")
+    model = fit(learnable.join(toxic_ids, "doc_id", "left_semi"), learnable, min(max(prior, 1e-6), 0.9), most_unlabelled)
+    scored = rows.mapInArrow(scorer(*model), f"others {rows.schema['others'].dataType.simpleString()}, score double")
     return scored.select(
-        "others.*", "text", held_out(F.col("others.doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+        "others.*", held_out(F.col("others.doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score and decision for every document of the folder."""
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
-    return toxicity_scores(docs.select("doc_id", "text"), labels).drop("text")
+    return toxicity_scores(docs.select("doc_id", "text"), labels)

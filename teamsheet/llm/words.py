@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 _BASE = 0x9E3779B97F4A7C15
-_SEGMENT = 1 << 21
+_SEGMENT = 1 << 18
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 #: Everything in ASCII but digits and letters.
 PUNCTUATION = bytes([*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
@@ -96,7 +96,7 @@ def _segment_end(raw: np.ndarray, table: np.ndarray, firsts: np.ndarray, at: int
     return len(raw)
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 8 << 20, most_rows: int = 20_000) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 2 << 20, most_rows: int = 20_000) -> Iterator[pa.RecordBatch]:
     """Cuts batches so that each holds at most most_rows rows and most_bytes of text, or a single row."""
     for batch in batches:
         sizes = np.cumsum(np.diff(text_bytes(batch.column(column))[1]))

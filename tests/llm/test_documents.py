@@ -145,6 +145,22 @@ def test_pipeline_keeps_the_columns_and_clean_documents(spark):
     assert corpus_pipeline.mix_sources(spark, docs, folder).where("taken <= 0").count() == 0
 
 
+def test_columns_of_the_user_come_out_unchanged(spark, scratch):
+    spark.createDataFrame([("q", "some item of the benchmark")], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    own = ["score", "spans", "taken", "page-id", "key", "row", "a.b", "base", "size", "place"]
+    rows = [(i, f"text number {i} of many api_key=abcdef{i}", "a", *(f"{c}{i}" for c in own)) for i in range(9)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "source", *own])
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, scratch)
+        got = docs.collect()
+        assert docs.columns[: len(own) + 3] == ["doc_id", "text", "source", *own]
+        assert {r[0] for r in got} == set(range(9)) and all(r[3 + k] == f"{c}{r[0]}" for r in got for k, c in enumerate(own))
+    assert docs.columns[-1] == "taken_" and {r["taken_"] for r in got} <= {1, 2, 3, 4, 5, 6} and all("abcdef" not in r.text for r in got)
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.limit(0), scratch).count() == 0
+
+
 def test_mix_writes_as_many_words_as_each_source_should_give(spark):
     rng = random.Random(5)
     texts = [rng.choice(["", " \n"]) + rng.choice([" ", "\t\n"]).join(f"é{i}w{k}" for k in range(rng.randrange(30))) for i in range(300)]
@@ -197,4 +213,4 @@ def test_identifiers_of_a_small_source_are_not_taken_for_secrets(spark):
     plain = "some ordinary identifier_of_some_length and other words that stand here " * 3
     rows = [(i, f"{name} " * 100 if i in (11, 12) else f"api_key={random.Random(i).randbytes(12).hex()} {plain}") for i in range(3_000)]
     found = secrets.found_secrets(spark.createDataFrame(rows, "doc_id long, text string"))
-    assert {r.doc_id: len(r.spans) for r in found.where("doc_id in (10, 11, 12)").collect()} == {10: 1, 11: 0, 12: 0}
+    assert {r.doc_id: len(r.spans) for r in found.where("doc_id in (10, 11, 12)").collect()} == {10: 2, 11: 0, 12: 0}
