@@ -24,7 +24,8 @@ from teamsheet.llm.words import slices
 
 PATH_SLOTS, WORD_SLOTS, MEASURES = 160, 64, 4
 HIDDEN = 16
-OPENING_WORDS = 12
+#: Blocks with at least so many words have equal weight in their words.
+FULL_WORDS = 12
 #: How much worse a lost paragraph is than a stray line of page furniture.
 LOST_COST = 4
 EXAMPLES, EPOCHS = 2_000, 9
@@ -35,13 +36,18 @@ def _slots(path: tuple[str, ...]) -> np.ndarray:
     return np.array(sorted({zlib.crc32(name.encode()) % PATH_SLOTS for name in path}), np.int64)
 
 
+@functools.lru_cache(maxsize=100_000)
+def _word_slot(word: str) -> int:
+    return zlib.crc32(word.encode("utf-8", "replace")) % WORD_SLOTS
+
+
 def block_inputs(page: list[Block]) -> np.ndarray:
-    """One row per block: hashed path, hashed opening words, length, links, place, and a constant."""
+    """One row per block: hashed path, shares of all hashed words, length, links, place, and a constant."""
     x = np.zeros((len(page), PATH_SLOTS + WORD_SLOTS + MEASURES), np.float32)
     for i, block in enumerate(page):
         x[i, _slots(block.path)] = 1
-        for word in block.text[:200].lower().split()[:OPENING_WORDS]:
-            x[i, PATH_SLOTS + zlib.crc32(word.encode("utf-8", "replace")) % WORD_SLOTS] = 0.05
+        words = np.bincount([_word_slot(word) for word in block.text.lower().split()], minlength=WORD_SLOTS)
+        x[i, PATH_SLOTS:-MEASURES] = words * (0.6 / max(FULL_WORDS, words.sum()))
         x[i, -MEASURES:] = np.log1p(len(block.text)) / 8, block.link_share, i / len(page), 1
     return x
 

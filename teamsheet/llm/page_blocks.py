@@ -13,8 +13,9 @@ _UNSEEN = re.compile(
     rf"|<(?P<close>/?)(?P<tag>noscript|template|textarea|select|svg|title)(?=[\s/>]){_ATTRIBUTES}(?P<empty>(?<=/))?>",
     re.I | re.S,
 )
+#: A tag that the page breaks off in runs to the end.
 _TOKEN = re.compile(
-    r"<[!?][^>]*>|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*?)>|(?P<text>[^<]+|<)",
+    rf"<[!?][^>]*(?:>|\Z)|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*+)(?P<rest>{_ATTRIBUTES})(?:>|\Z)|(?P<text>[^<]+|<)",
     re.I | re.S,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)

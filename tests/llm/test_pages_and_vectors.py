@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import random
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -71,6 +72,14 @@ def test_only_what_is_closed_is_left_out():
     assert shown("<p>One</p><!-- <p>unseen</p>") == ["One"]
 
 
+def test_a_page_that_breaks_off_inside_a_tag_ends_there():
+    started = time.monotonic()
+    attributes = " ".join(f'data-a{i}="x > y"' for i in range(30))
+    for cut in (f"<a {attributes}", f"<a {attributes} title='unclosed", "<p class", "<!doctype", "</p", '<a href="x" class="y"'):
+        assert [b.text for b in blocks(f"<p>One</p><p>a < b</p>{cut}")] == ["One", "a < b"]
+    assert time.monotonic() - started < 1
+
+
 def test_neighbours_equal_brute_force(spark):
     rng = np.random.default_rng(0)
     vectors = np.vstack([rng.normal(size=(700, 24)) + rng.integers(0, 4, (700, 1)), np.ones((60, 24))]).round(3)
