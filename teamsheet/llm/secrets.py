@@ -11,6 +11,7 @@ Everything runs as SQL expressions. Positions are code points, with the end excl
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,13 +67,19 @@ def with_base_spans(docs: DataFrame) -> DataFrame:
     return found.withColumn("base", F.array_sort(F.concat(*spans))).drop("_m0", "_m1", "_m2", "_text")
 
 
+def _neighbours(string: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Every two neighbouring characters of a string, combined. The string is taken apart once, however long it is."""
+    shifted = [F.split(part, "") for part in (string, F.substring(string, F.lit(2), F.char_length(string)))]
+    return F.zip_with(F.slice(shifted[0], F.lit(1), F.char_length(string) - 1), F.slice(shifted[1], F.lit(1), F.char_length(string) - 1), combine)
+
+
 def _pair_counts(strings: DataFrame) -> dict[str, int]:
     """How often each two characters are neighbours in the column ``string``. At most 66 x 66 rows.
 
     Equal strings are counted first, so that each is taken apart once.
     """
     counted = strings.where(F.char_length("string") > 1).groupBy("string").count()
-    pairs = F.transform(F.sequence(F.lit(1), F.char_length("string") - 1), lambda i: F.substring(F.col("string"), i, F.lit(2)))
+    pairs = _neighbours(F.col("string"), lambda a, b: F.concat(a, b))
     return {r.pair: r.n for r in counted.select("count", F.explode(pairs).alias("pair")).groupBy("pair").agg(F.sum("count").alias("n")).collect()}
 
 
@@ -109,11 +116,11 @@ def with_random_spans(found: DataFrame, ratios: list[float]) -> DataFrame:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
 
     def ratio(string: Column) -> Column:
-        def step(i: Column) -> Column:
-            a, b = (F.instr(F.lit(ALPHABET), F.substring(string, i + k, F.lit(1))) - 1 for k in (0, 1))
+        def step(a: Column, b: Column) -> Column:
+            a, b = (F.instr(F.lit(ALPHABET), x) - 1 for x in (a, b))
             return F.get(table, a * len(ALPHABET) + b)
 
-        return F.aggregate(F.sequence(F.lit(1), F.char_length(string) - 1), F.lit(0.0), lambda total, i: total + step(i))
+        return F.aggregate(_neighbours(string, step), F.lit(0.0), lambda total, x: total + x)
 
     rows = found.withColumn("_strings", _matches(text, RANDOM))
     judged = F.arrays_zip(

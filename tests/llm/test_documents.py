@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import base64
 import os
 import random
 import re
+import time
 
 import pyarrow as pa
 import pytest
@@ -207,6 +209,16 @@ def test_every_stage_treats_rows_without_an_id_like_others(spark, scratch):
     assert sum(len(t.split()) for t in left(corpus_pipeline.mix_sources, ["a b c d", "e f"])) == 9
 
 
+def test_very_long_strings_are_judged_in_linear_time(spark):
+    # An inline picture and a long name, made up for the test.
+    noise = base64.b64encode(random.Random(3).randbytes(750_000)).decode().replace("=", "")
+    docs = spark.createDataFrame([(1, f"see {noise} here"), (2, "plain_words_" * 80_000), (3, None)], "doc_id long, text string")
+    started = time.monotonic()
+    found = {r.doc_id: [tuple(s) for s in r.spans] for r in secrets.found_secrets(docs).collect()}
+    assert found == {1: [(4, 3, 4 + len(noise))], 2: [], 3: []}
+    assert time.monotonic() - started < 60
+
+
 def test_identifiers_of_a_small_source_are_not_taken_for_secrets(spark):
     # Identifiers and keys are made up for the test.
     name = "XQ-ZJ_VK-WQ_XJ-ZK_VQ"
