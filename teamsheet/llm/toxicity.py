@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from teamsheet.llm.samples import bounded_sample, held_out
@@ -62,14 +62,15 @@ def _inputs(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 def train(positive: np.ndarray, unlabelled: np.ndarray, prior: float, seed: int = 0) -> np.ndarray:
     """Weights and bias that minimise the non-negative positive-unlabelled risk with the logistic loss."""
-    p, u = (np.column_stack([x, np.ones(len(x), np.float32)]) for x in (positive, unlabelled))
-    w = np.zeros(p.shape[1], np.float32)
+    p, u = positive, unlabelled
+    w = np.zeros(p.shape[1] + 1, np.float32)
+    total = lambda shares, x: np.append(shares @ x, shares.sum()) / len(x)
     mean, square = np.zeros_like(w), np.zeros_like(w)
     for step in range(1, EPOCHS + 1):
-        fp, fu = (1 / (1 + np.exp(-np.clip(x @ w, -30, 30))) for x in (p, u))
+        fp, fu = (1 / (1 + np.exp(-np.clip(x @ w[:-1] + w[-1], -30, 30))) for x in (p, u))
         clean_risk = -np.log(1 - fu + 1e-9).mean() + prior * np.log(1 - fp + 1e-9).mean()
-        toxic_part = -prior * ((1 - fp) @ p) / len(p)
-        clean_part = fu @ u / len(u) - prior * (fp @ p) / len(p)
+        toxic_part = -prior * total(1 - fp, p)
+        clean_part = total(fu, u) - prior * total(fp, p)
         slope = toxic_part + clean_part if clean_risk >= 0 else -clean_part
         slope[:-1] += 1e-4 * w[:-1]
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
@@ -106,23 +107,28 @@ def fit(confirmed: DataFrame, texts: DataFrame, prior: float, most_unlabelled: i
     table = rows.mapInArrow(counted, "confirmed boolean, size long, counts binary").toArrow()
     kind = np.asarray(table["confirmed"].to_pylist(), bool)
     counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.float16).reshape(len(kind), len(vocabulary))
-    inputs = _inputs(counts, table["size"].to_numpy())
-    return vocabulary, train(inputs[kind], inputs[~kind], prior)
+    sizes = table["size"].to_numpy()
+    del table
+    return vocabulary, train(*(_inputs(counts[own], sizes[own]) for own in (kind, ~kind)), prior)
 
 
-def scorer(vocabulary: np.ndarray, weights: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", most_rows=5_000):
+def scorer(vocabulary: np.ndarray, weights: np.ndarray) -> Callable[[Column], Column]:
+    """The score as a function of the text column. Only the text goes to Python, and only the score comes back."""
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        found = [np.empty(0)]
+        for batch in slices([pa.record_batch([texts], ["text"])], "text", most_rows=5_000):
             words, bounds = _tokens(batch.column("text"))
             inputs = _inputs(_counts(words, bounds, vocabulary), np.diff(bounds))
-            found = 1 / (1 + np.exp(-np.clip(inputs @ weights[:-1] + weights[-1], -30, 30).astype(float)))
-            yield pa.record_batch([batch.column("others"), pa.array(found)], ["others", "score"])
+            found.append(1 / (1 + np.exp(-np.clip(inputs @ weights[:-1] + weights[-1], -30, 30).astype(float))))
+        return pa.array(np.concatenate(found))
 
     return score
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, most_confirmed: int = 5_000, most_unlabelled: int = 15_000) -> DataFrame:
-    """held_out, score and predicted for every row of ``docs`` (doc_id, text and any others), beside all columns but the text.
+    """Adds held_out, score and predicted to every row of ``docs`` (doc_id, text and any others).
 
     ``labels`` (doc_id, toxic) confirms toxic documents; held-out documents teach nothing. The class
     prior is the share of toxic documents among the labelled ones. The classifier is fitted to samples of
@@ -130,20 +136,16 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, most_confirmed: int = 5_
     text without any known word. Rows with a null doc_id are scored too. Columns that already have
     the names of the added ones are replaced.
     """
-    others = [c for c in docs.columns if c not in ("text", "held_out", "score", "predicted")]
-    rows = docs.select(F.struct(*others).alias("others"), F.col("text").cast("string"))
     taught = labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isNotNull())
     prior = taught.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
     toxic_ids = F.broadcast(bounded_sample(taught.where("toxic = 1").select("doc_id").distinct(), most_confirmed))
     learnable = docs.where(~held_out(F.col("doc_id")) & F.col("doc_id").isNotNull()).select("doc_id", F.col("text").cast("string"))
     model = fit(learnable.join(toxic_ids, "doc_id", "left_semi"), learnable, min(max(prior, 1e-6), 0.9), most_unlabelled)
-    scored = rows.mapInArrow(scorer(*model), f"others {rows.schema['others'].dataType.simpleString()}, score double")
-    return scored.select(
-        "others.*", held_out(F.col("others.doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
-    )
+    scored = docs.withColumn("held_out", held_out(F.col("doc_id"))).withColumn("score", scorer(*model)(F.col("text").cast("string")))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score and decision for every document of the folder."""
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
-    return toxicity_scores(docs.select("doc_id", "text"), labels)
+    return toxicity_scores(docs.select("doc_id", "text"), labels).drop("text")
