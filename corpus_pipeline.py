@@ -14,36 +14,38 @@ from teamsheet.llm.decontamination import benchmark_hits
 from teamsheet.llm.mixing import mixed_sources, mixed_texts
 from teamsheet.llm.near_duplicates import near_duplicates
 from teamsheet.llm.secrets import found_secrets, redacted
-from teamsheet.llm.tables import packed, written
+from teamsheet.llm.tables import packed, settled, whole_row, written
 from teamsheet.llm.toxicity import toxicity_scores
 
 
-def _without(rows: DataFrame, gone: DataFrame, name: str) -> DataFrame:
-    """The packed rows whose key isn't in ``gone``, with their own columns."""
-    return without(rows, "key", written(gone, name)).select("row.*")
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Removes documents that the classifier calls toxic."""
-    rows = packed(docs)
-    scored = toxicity_scores(rows.select("key", "row.doc_id", "row.text"), spark.read.parquet(f"{folder}/labels.parquet"))
-    return _without(rows, scored.where("predicted = 1").select("key"), "toxic")
+    scored = toxicity_scores(docs.select(whole_row(docs), "doc_id", "text"), spark.read.parquet(f"{folder}/labels.parquet"))
+    return scored.where("predicted = 0").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one row of each group of near copies: that with the smallest doc_id, null last."""
     rows = packed(docs)
-    groups = near_duplicates(rows.select(F.col("key").alias("doc_id"), "row.text")).select(F.col("doc_id").alias("key"), "component_id")
-    groups = written(groups.join(rows.select("key", "row.doc_id"), "key"), "groups")
-    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first"))
-    return _without(rows, groups.select("key").join(first.select("first.key"), "key", "left_anti"), "copies")
+
+    def copies() -> DataFrame:
+        found = near_duplicates(rows.select(F.col("key").alias("doc_id"), "row.text")).select(F.col("doc_id").alias("key"), "component_id")
+        groups = written(found.join(rows.select("key", "row.doc_id"), "key"), "groups")
+        first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first"))
+        return groups.select("key").join(first.select("first.key"), "key", "left_anti")
+
+    return without(rows, "key", settled(spark, copies, "copies")).select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Removes documents that contain a passage of a benchmark item."""
     rows = packed(docs)
-    hits = benchmark_hits(rows.select(F.col("key").alias("doc_id"), "row.text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return _without(rows, hits.where("n_hit > 0").select("doc_id"), "contaminated")
+
+    def contaminated() -> DataFrame:
+        hits = benchmark_hits(rows.select(F.col("key").alias("doc_id"), "row.text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+        return hits.where("n_hit > 0").select("doc_id")
+
+    return without(rows, "key", settled(spark, contaminated, "contaminated")).select("row.*")
 
 
 def _with_text(row: Column, columns: list[str], text: Column) -> Column:
@@ -54,7 +56,7 @@ def _with_text(row: Column, columns: list[str], text: Column) -> Column:
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replaces every secret by a mark. All documents stay."""
-    found = found_secrets(packed(docs).select("row", "row.text")).withColumn("text", redacted(F.col("text"), F.col("spans")))
+    found = found_secrets(docs.select(whole_row(docs), "text")).withColumn("text", redacted(F.col("text"), F.col("spans")))
     row = F.when(F.size("spans") > 0, _with_text(F.col("row"), docs.columns, F.col("text"))).otherwise(F.col("row"))
     return found.select(row.alias("row")).select("row.*")
 
