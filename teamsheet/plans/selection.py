@@ -11,7 +11,7 @@ from teamsheet.operators import backtest, lineup, positions, reports, tactics
 from teamsheet.operators.fixtures import REQUEST_KEY, rejected_requests, valid_requests
 from teamsheet.operators.scoring import eligible_scoring_rows
 from teamsheet.plans import learning as learning_jobs
-from teamsheet.plans.squads import REPORT_PARTITIONS, export_reports, rule_squad
+from teamsheet.plans.squads import best_eleven, export_reports, rule_squad
 from teamsheet.session import work_dir
 from teamsheet.sources.schemas import SKILLS
 from teamsheet.sources.tables import Tables
@@ -109,6 +109,10 @@ def selection_backtest(spark: SparkSession, base_dir: str, since: str = "2024-07
     return backtest.selection_backtest(t.appearances, t.roster, since)
 
 
+#: Fewer recorded line-ups than this are too few for a plan model.
+LEAST_LINEUPS = 10
+
+
 def _plan_training(t: Tables) -> DataFrame:
     table = tactics.plan_feature_table(t.match_history, t.roster)
     means = ["avg_offensive_skill", "avg_defensive_skill", "avg_speed", "avg_stamina"]
@@ -119,38 +123,43 @@ def _means(prefix: str = "avg_") -> F.Column:
     return F.array(*[F.col(f"{prefix}{m}").cast("double") for m in ["offensive_skill", "defensive_skill", "speed", "stamina"]])
 
 
-def plan_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Plans predicted from line-up skill means, with the rule plan as fallback."""
-    t = _tables(spark, base_dir)
-    sq = rule_squad(t)
-    profile = lineup.squad_profile_of(sq.lineup, sq.valid)
-    rule = sq.plan.select(*REQUEST_KEY, *[F.col(f).alias(f"rule_{f}") for f in tactics.PLAN_FIELDS], "formation")
+def trained_plan_model(t: Tables) -> forest.TunedForest:
+    """A forest tuned on all recorded line-ups and their plans; an untrained one if there are too few of them."""
     train = _plan_training(t).checkpoint(eager=True)
-    n_train = train.count()
-    base = profile.join(rule, REQUEST_KEY, "inner")
-    if n_train >= 10:
-        tuned = forest.tune_forest(train, _means(), "plan_label")
-        pred = tuned.predict(base, F.coalesce(_means(), F.array(*[F.lit(0.0)] * 4)), "predicted_label")
-        parts = F.split(F.col("predicted_label"), "-", 3)
-        pred = pred.select("*", *[F.try_element_at(parts, F.lit(i + 1)).alias(f"_p{i}") for i in range(3)])
-        known = (
-            F.col("_p0").isin(OFFENSIVE_FOCUS) & F.col("_p1").isin(DEFENSIVE_STYLE) & F.col("_p2").isin(PACE)
-        )
-        use_model = F.coalesce(known, F.lit(False))
-    else:
-        pred = base.select("*", *[F.lit(None).cast("string").alias(f"_p{i}") for i in range(3)])
-        use_model = F.lit(False)
-    return pred.select(
+    if train.count() < LEAST_LINEUPS:
+        return forest.untrained(train.sparkSession)
+    return forest.tune_forest(train, _means(), "plan_label")
+
+
+def learned_plans(t: Tables, valid: DataFrame, model: forest.TunedForest) -> DataFrame:
+    """The plan that the model predicts for each row (team_name, match_date) of ``valid``.
+
+    The rule plan stands in where a skill mean is missing or the prediction is not a known plan; ``source``
+    tells which of the two it is.
+    """
+    profile = lineup.squad_profile_of(best_eleven(t, valid), valid)
+    rule = tactics.rule_plan_of(tactics.bands_of(profile), t.match_history)
+    rule = rule.select(*REQUEST_KEY, *[F.col(f).alias(f"rule_{f}") for f in tactics.PLAN_FIELDS], "formation")
+    filled = F.transform(_means(), lambda x: F.coalesce(x, F.lit(0.0)))
+    predicted = model.predict(profile.join(rule, REQUEST_KEY), filled, "predicted_label")
+    parts = F.split(F.col("predicted_label"), "-", 3)
+    part = {f: F.try_element_at(parts, F.lit(i + 1)) for i, f in enumerate(tactics.PLAN_FIELDS)}
+    known = [part[f].isin(values) for f, values in zip(tactics.PLAN_FIELDS, (OFFENSIVE_FOCUS, DEFENSIVE_STYLE, PACE))]
+    usable = F.coalesce(known[0] & known[1] & known[2], F.lit(False)) & ~F.exists(_means(), lambda x: x.isNull())
+    return predicted.select(
         *REQUEST_KEY,
-        *[
-            F.when(use_model, F.col(f"_p{i}")).otherwise(F.col(f"rule_{f}")).alias(f)
-            for i, f in enumerate(tactics.PLAN_FIELDS)
-        ],
+        *[F.when(usable, part[f]).otherwise(F.col(f"rule_{f}")).alias(f) for f in tactics.PLAN_FIELDS],
         "formation",
-        F.when(use_model, "model").otherwise("rule").alias("source"),
+        F.when(usable, "model").otherwise("rule").alias("source"),
     )
 
 
+def plan_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Plans predicted from line-up skill means, with the rule plan as fallback."""
+    t = _tables(spark, base_dir)
+    return learned_plans(t, valid_requests(t.requests, t.appearances), trained_plan_model(t))
+
+
 def position_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Position codes predicted from each line-up player's own training skills, or formation slots."""
     t = _tables(spark, base_dir)

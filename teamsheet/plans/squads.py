@@ -33,12 +33,17 @@ class RuleSquad:
     dealt: DataFrame
 
 
-def rule_squad(t: Tables) -> RuleSquad:
-    valid = valid_requests(t.requests, t.appearances)
+def best_eleven(t: Tables, valid: DataFrame) -> DataFrame:
+    """The eligible players with the best performance scores for every row (team_name, match_date) of ``valid``."""
     eligible = eligibility.eligible_rows(valid, t.roster, t.substitutes, t.warmups).withColumn(
         "total_performance_score", total_performance_score()
     )
-    top = lineup.best_of_requests(eligible, valid, F.col("total_performance_score"))
+    return lineup.best_of_requests(eligible, valid, F.col("total_performance_score"))
+
+
+def rule_squad(t: Tables) -> RuleSquad:
+    valid = valid_requests(t.requests, t.appearances)
+    top = best_eleven(t, valid)
     bands = tactics.bands_of(lineup.squad_profile_of(top, valid))
     plan = tactics.rule_plan_of(bands, t.match_history)
     dealt = positions.deal_into_slots(top, plan, t.formation_slots, t.positions)

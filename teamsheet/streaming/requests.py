@@ -1,4 +1,4 @@
-"""Selection requests arriving on a stream: validation and line-ups.
+"""Selection requests arriving on a stream: validation, line-ups and tactical plans.
 
 Requests are de-duplicated on (team_name, match_date) with streaming state,
 so a request repeated later, or replayed after a restart, is emitted once.
@@ -8,11 +8,15 @@ written per batch id, so a replayed batch replaces its own output.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from teamsheet.learning import forest
 from teamsheet.learning.models import SelectionModel
 from teamsheet.operators.fixtures import REQUEST_KEY
+from teamsheet.operators.tactics import PLAN_FIELDS, formation_choice
 from teamsheet.sources.schemas import REQUESTS
 from teamsheet.sources.tables import Tables
 from teamsheet.streaming.aggregates import read_feed_stream
@@ -37,6 +41,19 @@ def checked_requests(requests: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
+def _process(spark: SparkSession, checked: DataFrame, route: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Hand every request that has arrived since the last run to ``route``, batch by batch."""
+    with state_partitions(spark):
+        query = (
+            checked.writeStream.outputMode("append")
+            .option("checkpointLocation", checkpoint)
+            .foreachBatch(route)
+            .trigger(availableNow=True)
+            .start()
+        )
+    query.awaitTermination()
+
+
 def run_request_validation(
     spark: SparkSession, source: str, appearances: DataFrame, checkpoint: str, out_dir: str
 ) -> None:
@@ -50,15 +67,7 @@ def run_request_validation(
         write_batch(batch.where("NOT accepted"), batch_id, f"{out_dir}/rejected")
         batch.unpersist()
 
-    with state_partitions(spark):
-        query = (
-            checked.writeStream.outputMode("append")
-            .option("checkpointLocation", checkpoint)
-            .foreachBatch(route)
-            .trigger(availableNow=True)
-            .start()
-        )
-    query.awaitTermination()
+    _process(spark, checked, route, checkpoint)
 
 
 def validation_results(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -93,12 +102,37 @@ def run_request_lineups(
         write_batch(squads_of(tables, candidates, valid), batch_id, f"{out_dir}/squads")
         batch.unpersist()
 
-    with state_partitions(spark):
-        query = (
-            checked.writeStream.outputMode("append")
-            .option("checkpointLocation", checkpoint)
-            .foreachBatch(route)
-            .trigger(availableNow=True)
-            .start()
-        )
-    query.awaitTermination()
+    _process(spark, checked, route, checkpoint)
+
+
+def run_request_plans(
+    spark: SparkSession,
+    source: str,
+    tables: Tables,
+    model_dir: str,
+    checkpoint: str,
+    out_dir: str,
+) -> None:
+    """Plan the tactics of arriving requests with a plan model saved earlier.
+
+    Apart from the formation, a plan depends on the team alone. So every team with a fixture is planned
+    once before the stream starts, and a batch only looks up the plans of its valid requests. Invalid
+    requests go to the rejects log.
+    """
+    from teamsheet.plans.selection import learned_plans
+
+    counts = fixture_counts(tables.appearances)
+    teams = counts.groupBy("team_name").agg(F.max("match_date").alias("match_date"))
+    plans = learned_plans(tables, teams, forest.load(spark, model_dir))
+    plans = stored(plans.select("team_name", *PLAN_FIELDS, "source"), "team-plans")
+    checked = checked_requests(read_feed_stream(spark, source, REQUESTS), counts)
+
+    def route(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        write_batch(batch.where("NOT accepted").select(*REQUEST_KEY, "reason"), batch_id, f"{out_dir}/rejected")
+        planned = batch.where("accepted").join(plans, "team_name")
+        planned = planned.select(*REQUEST_KEY, *PLAN_FIELDS, formation_choice(*REQUEST_KEY).alias("formation"), "source")
+        write_batch(planned, batch_id, f"{out_dir}/plans")
+        batch.unpersist()
+
+    _process(spark, checked, route, checkpoint)

@@ -6,10 +6,13 @@ import pytest
 
 from teamsheet.functions.constants import FORMATIONS, POSITIONS
 from teamsheet.learning import forest
+from teamsheet.operators.fixtures import valid_requests
 from teamsheet.plans import learning, selection
 from teamsheet.sources import schemas
 from teamsheet.sources.tables import Tables
-from tests.helpers import D1, appearance, player
+from teamsheet.streaming import requests
+from teamsheet.streaming.sinks import appended_rows
+from tests.helpers import D1, D2, appearance, player
 
 
 def _write(spark, folder, name, rows):
@@ -83,3 +86,42 @@ def test_position_model_fills_a_missing_skill_but_not_an_absent_player(spark, sc
     got = {r.name: r.position_code for r in selection.position_model(spark, scratch).collect()}
     assert got["P03"] != "unknown"
     assert got["P11"] == "unknown"
+
+
+def _plan_stream(spark, folder, model, rounds):
+    """Streams the given requests round by round and returns the (plans, rejects) logs."""
+    tables, model_dir, source = Tables(spark, folder), f"{folder}/model", f"{folder}/arrived"
+    model.save(model_dir)
+    for rows in rounds:
+        spark.createDataFrame(rows, schemas.TABLES["requests"]).coalesce(1).write.mode("append").parquet(source)
+        requests.run_request_plans(spark, source, tables, model_dir, f"{folder}/checkpoint", f"{folder}/out")
+    return appended_rows(spark, f"{folder}/out/plans"), appended_rows(spark, f"{folder}/out/rejected")
+
+
+def test_streamed_plans_equal_the_batch_and_survive_a_restart(spark, scratch, monkeypatch):
+    _club(spark, scratch)
+    # Made-up history: line-ups of the strong players attack, those of the weak ones defend. Team B has no roster.
+    squad = [player("A", f"P{i:02d}", power=60 + i, offence=60 + 3 * i, defence=65, speed=82) for i in range(12)]
+    plans = [("High", "Passive", "Fast"), ("Low", "Balanced", "Slow")]
+    history = [(D1, "A", "B", *plans[i % 2], "P10, P11" if i % 2 == 0 else "P00, P01", "A", 1, 0, 0, 0) for i in range(60)]
+    fed = {"roster": squad, "match_history": history, "requests": [("A", D1, "B"), ("B", D1, None)]}
+    frames = {name: spark.createDataFrame(rows, schemas.TABLES[name]) for name, rows in fed.items()}
+    monkeypatch.setattr(Tables, "__getattr__", lambda self, name, plain=Tables.__getattr__: frames.get(name) or plain(self, name))
+    tables = Tables(spark, scratch)
+    grid = [{"trees": 9, "max_depth": 3, "min_rows_per_leaf": 2}]
+    monkeypatch.setattr(forest, "family_grid", lambda name: grid)
+    model = selection.trained_plan_model(tables)
+    arrivals = [[("A", D1, "B"), ("A", D2, "B")], [("A", D1, None), ("A", D1, "B"), ("B", D1, "A")], []]
+    got, rejected = _plan_stream(spark, scratch, model, arrivals)
+    batch = selection.learned_plans(tables, valid_requests(tables.requests, tables.appearances), model)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, batch.select(*got.columns).collect()))
+    assert {r.team_name: r.source for r in got.collect()} == {"A": "model", "B": "rule"}
+    assert [tuple(r) for r in rejected.collect()] == [("A", D2, "no_fixture")]
+
+
+def test_streamed_plans_follow_the_rule_when_the_saved_model_is_untrained(spark, scratch):
+    _club(spark, scratch)
+    model = selection.trained_plan_model(Tables(spark, scratch))
+    assert not model.labels
+    got, _ = _plan_stream(spark, scratch, model, [[("A", D1, "B")]])
+    assert [tuple(r)[2:5] + (r.source,) for r in got.collect()] == [("High", "Passive", "Fast", "rule")]
