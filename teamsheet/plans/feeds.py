@@ -6,7 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from teamsheet.learning import metrics
-from teamsheet.operators import appearance_stats, features, feed_repair, fixtures, form, quality, tactics
+from teamsheet.operators import (
+    appearance_stats,
+    features,
+    feed_repair,
+    fixtures,
+    form,
+    partnerships,
+    quality,
+    ratings,
+    reconciliation,
+    tactics,
+)
 from teamsheet.session import work_dir
 from teamsheet.sources import files
 from teamsheet.sources.schemas import MATCH_HISTORY, TABLES
@@ -93,6 +104,22 @@ def match_history_csv_round_trip(spark: SparkSession, base_dir: str, out_dir: st
     return files.read_csv(spark, path, MATCH_HISTORY)
 
 
+def starting_partnerships(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often a team wins with both, or only one, of two players in its line-up."""
+    return partnerships.starting_partnerships(_tables(spark, base_dir).match_history)
+
+
+def team_strength_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Teams rated by their results and by the strength of those they met."""
+    return ratings.team_strength_ratings(_tables(spark, base_dir).match_history)
+
+
+def match_record_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where match history and appearances disagree about a match."""
+    t = _tables(spark, base_dir)
+    return reconciliation.match_record_reconciliation(t.match_history, t.appearances, t.roster)
+
+
 SOURCE_TABLES = ["roster", "substitutes", "warmups", "appearances", "training", "match_history", "requests", "coach_overrides"]
 
 
