@@ -11,11 +11,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from teamsheet.functions.ranking import distributed_rank
+from teamsheet.session import ensure_checkpoint_dir
+
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 MOST_EPOCHS = 2
 #: Documents in a range of places.
 RANGE_ROWS = 5_000
+#: Most sources whose sizes and targets are sent to every task.
+MOST_BROADCAST = 100_000
+SALTS = 64
 
 
 def word_count(text: Column) -> Column:
@@ -28,26 +34,35 @@ def first_words(text: Column, n: Column) -> Column:
     return F.array_join(F.slice(words, F.lit(1), n.cast("int")), "")
 
 
-def source_targets(sizes: dict[str | None, int], weights: tuple[float, ...], share: float, most_epochs: float) -> dict[str | None, float]:
-    """Words to take from each source.
+def source_targets(sources: DataFrame, weights: tuple[float, ...], share: float, most_epochs: float) -> DataFrame:
+    """Adds ``target``, the words to take from a source, to every row of ``sources`` (source, source_size).
 
     Sources in order of code point, null last, have the weights in turn. A source gives at most
     most_epochs times its size; what it can't give is shared by weight among those that still can.
     """
-    names = sorted((s for s in sizes if s is not None), key=lambda s: [ord(c) for c in s]) + [None] * (None in sizes)
-    weight = {s: weights[i % len(weights)] for i, s in enumerate(names)}
-    targets, left = dict.fromkeys(names, 0.0), float(share * sum(sizes.values()))
-    free = set(names)
-    while free:
-        unit = left / sum(weight[s] for s in free)
-        full = {s for s in free if unit * weight[s] >= most_epochs * sizes[s]}
-        for s in full or free:
-            targets[s] = float(most_epochs * sizes[s]) if full else unit * weight[s]
-        if not full:
-            break
-        left -= sum(targets[s] for s in full)
-        free -= full
-    return targets
+    ranked = distributed_rank(sources, [], [F.col("source").asc_nulls_last()], "turn")
+    weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (F.pmod(F.col("turn") - 1, F.lit(len(weights))) + 1).cast("int"))
+    weighed = ranked.withColumns({"weight": weight, "most": F.lit(float(most_epochs)) * F.col("source_size")}).drop("turn").checkpoint()
+    unit, known = 0.0, -1
+    while True:
+        # Words for a weight of one, from what the sources that are used up leave to the others.
+        full = F.col("most") <= F.lit(unit) * F.col("weight")
+        sums = weighed.agg(
+            F.sum("source_size").alias("size"), F.sum(F.when(full, F.col("most")).otherwise(0.0)).alias("given"),
+            F.sum(F.when(~full, F.col("weight"))).alias("free"), F.count_if(full).alias("full"),
+        ).first()
+        if sums.full == known or not sums.free:
+            return weighed.withColumn("target", F.when(full, F.col("most")).otherwise(F.lit(unit) * F.col("weight"))).drop("weight", "most")
+        unit, known = (share * sums.size - sums.given) / sums.free, sums.full
+
+
+def _with_source_plan(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """Joins every row to its source's row in ``plan``. With too many sources to broadcast, each source is spread over SALTS keys."""
+    same = F.col("source").eqNullSafe(F.col("_source"))
+    if plan.count() <= MOST_BROADCAST:
+        return rows.join(F.broadcast(plan), same).drop("_source")
+    spread = plan.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return rows.join(spread, same & (F.pmod("place", F.lit(SALTS)) == F.col("_salt"))).drop("_source", "_salt")
 
 
 def mixed_sources(
@@ -58,19 +73,17 @@ def mixed_sources(
 
     ``taken`` is the number of the document's words in the mix: whole epochs of its source, then the
     part that lies before the cut in the last one. It adds up to each source's target, rounded down. A
-    null or blank text has no words and is never taken. Rows that repeat a doc_id are taken one by one.
-    The sources must be few enough to be listed on the driver. Columns named in ``others`` are kept too.
+    null or blank text has no words and is never taken. Rows that repeat a doc_id, or have none, are taken
+    one by one. Columns named in ``others`` are kept too.
     """
-    sized = docs.select("doc_id", F.col("source").cast("string").alias("source"), word_count(F.col("text")).alias("size"), *others)
-    sized = sized.withColumn("place", F.xxhash64("doc_id", F.lit(seed))).checkpoint()
-    totals = {r.source: (r.size, r.n) for r in sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()}
-    targets = source_targets({s: size for s, (size, _) in totals.items()}, weights, share, most_epochs)
-    plan = docs.sparkSession.createDataFrame(
-        [(s, totals[s][0], targets[s], 1 + totals[s][1] // RANGE_ROWS) for s in totals],
-        "_source string, source_size long, target double, ranges long",
-    )
+    ensure_checkpoint_dir(docs.sparkSession)
+    # The text is part of the place, so that rows without an id don't all meet in one range.
+    place = F.xxhash64("doc_id", "text", F.lit(seed)).alias("place")
+    sized = docs.select("doc_id", F.col("source").cast("string").alias("source"), word_count(F.col("text")).alias("size"), place, *others).checkpoint()
+    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), (1 + F.floor(F.count("*") / RANGE_ROWS)).alias("ranges"))
+    plan = source_targets(sources, weights, share, most_epochs).withColumnRenamed("source", "_source")
     width = F.lit(2.0**64) / F.col("ranges")
-    ranged = sized.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("_source"))).withColumn(
+    ranged = _with_source_plan(sized, plan).withColumn(
         "range", F.floor((F.col("place").cast("double") + F.lit(2.0**63)) / width)
     )
     sums = ranged.groupBy("source", "range").agg(F.sum("size").alias("words"))
