@@ -11,6 +11,7 @@ Archives may be on any store that Arrow's file systems reach. Each file is a par
 
 from __future__ import annotations
 
+import gzip
 import struct
 import uuid
 import zlib
@@ -68,17 +69,17 @@ def read_records(file: pa.NativeFile, wanted) -> Iterator[tuple[dict[str, str],
         packed = file.read(_HEAD_BYTES)
         if not packed:
             return
-        size = struct.unpack_from("<Q", packed, 16)[0] if packed[3] & 4 and packed[12:14] == b"SL" else None
+        if not (packed[3] & 4 and packed[12:14] == b"SL"):
+            file.seek(at)
+            yield from _unsized_records(gzip.GzipFile(fileobj=file), wanted)
+            return
         unpacker = zlib.decompressobj(31)
         plain = unpacker.decompress(packed, _HEAD_BYTES)
-        read = len(packed)
 
         def more() -> bytes:
-            nonlocal read
             rest = unpacker.unconsumed_tail
             if not rest and not unpacker.eof:
                 rest = file.read(_PIECE)
-                read += len(rest)
                 if not rest:
                     raise EOFError("a WARC record ends too soon")
             return unpacker.decompress(rest, _PIECE)
@@ -91,14 +92,40 @@ def read_records(file: pa.NativeFile, wanted) -> Iterator[tuple[dict[str, str],
         headers = _parsed(head)
         choice = wanted(headers)
         parts = [rest]
-        if choice or size is None:
-            while not unpacker.eof:
-                piece = more()
-                if choice:
-                    parts.append(piece)
+        while choice and not unpacker.eof:
+            parts.append(more())
         if choice is not None:
             yield headers, b"".join(parts)[: int(headers["content-length"])] if choice else None
-        at += size if size is not None else read - len(unpacker.unused_data)
+        at += struct.unpack_from("<Q", packed, 16)[0]
+
+
+def _unsized_records(plain: gzip.GzipFile, wanted) -> Iterator[tuple[dict[str, str], bytes | None]]:
+    """Like :func:`read_records`, for the rest of an archive that doesn't note packed lengths.
+
+    Its gzip members may hold any number of records, so records are told apart by their own lengths, and
+    unwanted payloads are unpacked piece by piece and dropped.
+    """
+    while line := plain.readline():
+        if not line.strip():
+            continue
+        head = []
+        while line.strip():
+            head.append(line.rstrip(b"\r\n"))
+            line = plain.readline()
+        if not line:
+            raise EOFError("a WARC record ends too soon")
+        headers = _parsed(b"\r\n".join(head))
+        choice = wanted(headers)
+        left, parts = int(headers["content-length"]), []
+        while left:
+            piece = plain.read(min(left, _PIECE))
+            if not piece:
+                raise EOFError("a WARC record ends too soon")
+            left -= len(piece)
+            if choice:
+                parts.append(piece)
+        if choice is not None:
+            yield headers, b"".join(parts) if choice else None
 
 
 @dataclass
