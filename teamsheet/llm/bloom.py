@@ -10,6 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCKS = 1 << 17
+#: The largest filter, of about 100 MB, that is sent to every task.
+MOST_BLOCKS = 1 << 21
+KEYS_PER_BLOCK = 4
+
+
+def blocks_for(n_keys: int) -> int:
+    """A size at which fewer than one in a hundred absent keys pass, as far as MOST_BLOCKS allows it."""
+    return min(max(BLOCKS, 1 << (n_keys // KEYS_PER_BLOCK).bit_length()), MOST_BLOCKS)
 
 
 def _block(key: Column, blocks: int) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from teamsheet.llm.bloom import bloom_filter, with_possible
+from teamsheet.llm.bloom import blocks_for, bloom_filter, with_possible
 
 #: (verdict, host and path). A rule holds for the host and its subdomains, and for paths that start with its path.
 RULES = (
@@ -64,7 +64,8 @@ def judged_urls(pages: DataFrame, blocked: DataFrame, rules: tuple[tuple[str, st
     """
     entries = blocked.select(canonical(F.col("url")).alias("entry")).where("entry is not null").distinct()
     urls = pages.select("page_id", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"), canonical(F.col("url")).alias("canonical"))
-    possible = with_possible(urls, "canonical", bloom_filter(entries, "entry"), "possible")
+    size = blocks_for(entries.count())
+    possible = with_possible(urls, "canonical", bloom_filter(entries, "entry", size), "possible", size)
     absent = possible.where("not possible").withColumn("listed", F.lit(False))
     looked_up = possible.where("possible").join(entries, F.col("canonical") == F.col("entry"), "left")
     both = absent.unionByName(looked_up.withColumn("listed", F.col("entry").isNotNull()).drop("entry"))
