@@ -50,20 +50,31 @@ def positional_index(docs: DataFrame) -> DataFrame:
     return written(texts.mapInArrow(_indexed, INDEX), "index", {"parquet.block.size": 4 * SEGMENT_BYTES})
 
 
-def phrase_starts(terms: np.ndarray, lists: list[np.ndarray], slack: int = 0) -> np.ndarray:
-    """Positions at which the phrase starts, given each term's positions.
+def phrase_starts(lists: list[np.ndarray], firsts: np.ndarray, slack: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """(positions at which the phrase starts, documents they are in), given each term's positions.
 
-    With ``slack``, a term may stand that many words before or after its place: a proximity match.
+    ``firsts`` has the first position of every document and the end of the last. All terms must stand in one
+    document. With ``slack``, every term but the first may stand that many words before or after its place,
+    counted from the first term: a proximity match.
     """
     order = np.argsort([len(x) for x in lists], kind="stable")
     starts = lists[order[0]] - order[0]
-    for k in order[1:]:
+    if slack and order[0]:
+        starts = np.unique(np.add.outer(starts, np.arange(-slack, slack + 1)))
+    for k in order if slack else order[1:]:
         if not len(starts):
             break
-        other = lists[k]
-        at = np.searchsorted(other, starts + k - slack)
-        starts = starts[(at < len(other)) & (other[np.minimum(at, len(other) - 1)] <= starts + k + slack)]
-    return starts
+        other, near = lists[k], slack if k else 0
+        low, high = starts + k - near, starts + k + near
+        if slack:
+            place = np.clip(np.searchsorted(firsts, starts, "right") - 1, 0, len(firsts) - 2)
+            low, high = np.maximum(low, firsts[place]), np.minimum(high, firsts[place + 1] - 1)
+        at = np.searchsorted(other, low)
+        starts = starts[(at < len(other)) & (other[np.minimum(at, len(other) - 1)] <= high)]
+    starts = starts[starts >= 0]
+    places = np.searchsorted(firsts, starts, "right") - 1
+    inside = starts + (1 if slack else len(lists)) <= firsts[places + 1]
+    return starts[inside], places[inside]
 
 
 def _windows(column: pa.Array, width: int) -> list[tuple[int, np.ndarray]]:
@@ -98,12 +109,10 @@ def _searcher(items: pa.Table, width: int, slack: int):
                 items_of: dict[int, set[str]] = {}
                 for w in np.flatnonzero(missing[cuts[1:]] == missing[cuts[:-1]]):
                     lists = [positions[offsets[t] : offsets[t + 1]] for t in at[cuts[w] : cuts[w + 1]]]
-                    starts = phrase_starts(flat[cuts[w] : cuts[w + 1]], lists, slack)
-                    places = np.searchsorted(firsts, starts, "right") - 1
-                    for start, place in zip(starts.tolist(), places.tolist()):
-                        if start >= 0 and start + len(lists) <= firsts[place + 1]:
-                            runs.setdefault(place, []).append((start - int(firsts[place]), start - int(firsts[place]) + len(lists)))
-                            items_of.setdefault(place, set()).add(ids[windows[w][0]])
+                    for start, place in zip(*(found.tolist() for found in phrase_starts(lists, firsts, slack))):
+                        end = min(start + len(lists), int(firsts[place + 1]))
+                        runs.setdefault(place, []).append((start - int(firsts[place]), end - int(firsts[place])))
+                        items_of.setdefault(place, set()).add(ids[windows[w][0]])
                 yield pa.record_batch(
                     [
                         pa.array(np.full(n, batch.column("segment")[row].as_py())), pa.array(np.arange(n, dtype=np.int32)),

@@ -8,6 +8,7 @@ import random
 import re
 import time
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -96,6 +97,22 @@ def test_slack_finds_terms_near_their_place(spark):
     assert decontamination.benchmark_hits(docs, items).where("n_hit > 0").count() == 0
 
 
+def test_proximity_does_not_depend_on_other_documents():
+    rng = random.Random(8)
+    texts = [[rng.choice("aaabbcd") for _ in range(rng.randrange(9))] for _ in range(300)]
+    phrase, slack = "abcb", 1
+
+    def found(group):
+        flat, firsts = sum(group, []), np.cumsum([0, *map(len, group)])
+        lists = [np.array([i for i, w in enumerate(flat) if w == term], int) for term in phrase]
+        return [(place, start - firsts[place]) for start, place in zip(*decontamination.phrase_starts(lists, firsts, slack))] if all(map(len, lists)) else []
+
+    near = lambda text, start, k: any(text[i] == phrase[k] for i in range(max(0, start + k - slack), min(len(text), start + k + slack + 1)))
+    want = [(d, s) for d, text in enumerate(texts) for s, w in enumerate(text) if w == "a" and all(near(text, s, k) for k in range(1, len(phrase)))]
+    assert want and found(texts) == want
+    assert [(d, s) for d, text in enumerate(texts) for _, s in found([text])] == want
+
+
 def test_secrets_are_found_and_redacted(spark):
     # Credentials made up for the test.
     key, token = "AKIA" + "Q7" * 8, "xK9fQzT2vLw8RbN4mYc7"
@@ -121,7 +138,38 @@ def test_mix_meets_every_target(spark):
         assert sum(r.taken for r in own) == int(own[0].target)
         assert all(r.source_size == sum(x["size"] for x in own) and r.taken <= 2 * r["size"] for r in own)
     assert sum({r.source: r.target for r in got}.values()) == pytest.approx(1.5 * sum(r["size"] for r in got))
-    assert mixing.source_targets({"a": 10, "b": 1000}, (5, 2), 1.5, 2) == {"a": 20.0, "b": 1495.0}
+    assert {r.source: r.target for r in got} == pytest.approx(_targets({r.source: r.source_size for r in got}))
+
+
+def _targets(sizes):
+    """Plain version of the targets: hand out words in small steps to all sources that can still give some."""
+    names = sorted((s for s in sizes if s is not None)) + [None] * (None in sizes)
+    weight = {s: mixing.WEIGHTS[i % 3] for i, s in enumerate(names)}
+    low, high = 0.0, 2.0 * sum(sizes.values()) + 1
+    for _ in range(200):
+        unit = (low + high) / 2
+        given = sum(min(unit * weight[s], 2 * n) for s, n in sizes.items())
+        low, high = (unit, high) if given < 1.5 * sum(sizes.values()) else (low, unit)
+    return {s: min(high * weight[s], 2 * n) for s, n in sizes.items()}
+
+
+def test_mix_with_very_many_sources_equals_the_broadcast_one(spark, monkeypatch):
+    rows = [(i, "w " * (i % 9), None if i % 5 == 0 else f"site{i % 40}") for i in range(600)]
+    docs = spark.createDataFrame(rows, DOCS)
+    want = sorted(mixing.mixed_sources(docs).collect(), key=str)
+    monkeypatch.setattr(mixing, "MOST_BROADCAST", 3)
+    assert sorted(mixing.mixed_sources(docs).collect(), key=str) == want
+    assert {r.source: r.target for r in want} == pytest.approx(_targets({r.source: r.source_size for r in want}))
+
+
+def test_mix_spreads_rows_without_an_id(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "RANGE_ROWS", 50)
+    docs = spark.createDataFrame([(None, f"w{i} w", "a") for i in range(1_000)] + [(1, "w", "b")], DOCS)
+    got = mixing.mixed_sources(docs).where("source = 'a'").select("size", "taken", "target").collect()
+    assert len(got) == 1_000 and sum(r.taken for r in got) == int(got[0].target)
+    places = docs.select(F.xxhash64("doc_id", "text", F.lit(0))).distinct().count()
+    assert places == 1_001
+    assert mixing.mixed_sources(docs.limit(0)).count() == 0
 
 
 @pytest.mark.parametrize(("score", "label"), [(quality.quality_scores, "quality"), (toxicity.toxicity_scores, "toxic")])
@@ -176,7 +224,7 @@ def test_mix_writes_as_many_words_as_each_source_should_give(spark):
     for r in mix:
         assert len(r.text.split()) == r.taken and len(r.text) == r.n_chars
         written[r.source] += r.taken
-    assert written == {s: int(t) for s, t in mixing.source_targets(sizes, mixing.WEIGHTS, mixing.SHARE, mixing.MOST_EPOCHS).items()}
+    assert written == {s: int(t + 1e-6) for s, t in _targets(sizes).items()}
     assert sum(r.text not in texts for r in mix) <= len(sizes)
     assert all(any(t.startswith(r.text) for t in texts) for r in mix)
     assert any(r.doc_id is None for r in mix)

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import random
 import time
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from teamsheet.llm import main_text, urls, vector_search, warc
+from teamsheet.llm import bloom, main_text, urls, vector_search, warc
 from teamsheet.llm.page_blocks import blocks
 
 
@@ -37,6 +39,31 @@ def test_archive_round_trip_and_filters(spark, scratch):
     assert bare.where("payload is not null").count() == 0
 
 
+def test_archives_of_other_tools_keep_every_record(spark, scratch):
+    # A made-up archive: members with three records, with one, and with a record that runs over a member's end.
+    bodies = [b"one", b"", b"\r\n\r\nWARC/1.0", b"x" * 600_000, b"last"]
+    kinds = ["response", "request", "response", "response", "metadata"]
+    records = [b"WARC/1.0\r\nWARC-Type: %s\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (k.encode(), len(b), b) for k, b in zip(kinds, bodies)]
+    plain = b"".join(records)
+    cuts = [0, sum(map(len, records[:3])), sum(map(len, records[:3])) + 1_000, len(plain)]
+    with open(f"{scratch}/other.warc.gz", "wb") as file:
+        file.write(b"".join(gzip.compress(plain[a:b]) for a, b in zip(cuts, cuts[1:])))
+    warc.register(spark)
+    back = spark.read.format("warc").load(f"{scratch}/other.warc.gz")
+    assert [(r.record_type, bytes(r.payload)) for r in back.collect()] == list(zip(kinds, bodies))
+    assert [bytes(r.payload) for r in back.where("record_type = 'metadata'").collect()] == [b"last"]
+    with open(f"{scratch}/cut.warc.gz", "wb") as file:
+        file.write(gzip.compress(plain[:-10]))
+    with pytest.raises(Exception, match="ends too soon"):
+        spark.read.format("warc").load(f"{scratch}/cut.warc.gz").collect()
+
+
+def test_blocked_urls_size_their_filter():
+    assert bloom.blocks_for(0) == bloom.blocks_for(1_000) == bloom.BLOCKS
+    assert 4_000_000 / bloom.blocks_for(4_000_000) <= bloom.KEYS_PER_BLOCK
+    assert bloom.blocks_for(10**12) == bloom.MOST_BLOCKS
+
+
 def test_urls_are_judged_by_rule_then_list(spark):
     rows = {
         1: ("http://WWW.example.com/en/x", "allow", "www.example.com/en/"), 2: ("http://a.example.com/en/", "block", "example.com/en/"),
