@@ -128,6 +128,15 @@ def test_secrets_are_found_and_redacted(spark):
     assert clean[0] == "é [SECRET]!' and [SECRET]" and clean[4] == "see [SECRET] there" and clean[5] is None
 
 
+def test_secrets_are_counted_by_kind(spark, scratch):
+    # Credentials made up for the test.
+    key, code = "AKIA" + "Q7" * 8, "0123456789abcdef" * 2
+    texts = [f"{code} token=abc1234", f"{key} {key} {code} {key}", "password: hunter22 secret=hunter23", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = {r.doc_id: (r.n_assign, r.n_access, r.n_hex) for r in secrets.document_secrets(spark, scratch).collect()}
+    assert found == {0: (1, 0, 1), 1: (0, 3, 1), 2: (2, 0, 0), 3: (0, 0, 0)}
+
+
 def test_mix_meets_every_target(spark):
     rng = random.Random(2)
     rows = [(i, " ".join("w" * (rng.randrange(20))), rng.choice(["a", "a", "a", "b", "c", None])) for i in range(400)] + [(400, None, "d"), (3, "w w", "a")]
