@@ -87,6 +87,19 @@ def test_request_stream_emits_each_request_once(spark, scratch):
     assert got == [("A", D1, True), ("A", D2, False)]
 
 
+def test_request_stream_checks_against_a_feed_too_large_to_broadcast(spark, scratch):
+    app = appearances(spark, [appearance("Ann", "A"), appearance("Bob", "A")])
+    _stage(spark, frame(spark, schemas.REQUESTS, [("A", D1, None), ("A", D2, None), ("A", D1, "B")]), f"{scratch}/src")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        request_streams.run_request_validation(spark, f"{scratch}/src", app, f"{scratch}/ck", f"{scratch}/out")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    got = sorted((r.team_name, r.match_date, r.fixture_rows) for r in request_streams.validation_results(spark, f"{scratch}/out").collect())
+    assert got == [("A", D1, 2), ("A", D2, 0)]
+
+
 def test_merge_equals_recompute_and_is_idempotent(spark, scratch):
     old = appearances(spark, [appearance("Ann", "A", goals=None), appearance("Bob", "A")])
     new = appearances(spark, [appearance("Ann", "A", date=D2, goals=3), appearance("Cy", "B", date=D2, red=1)])
