@@ -79,6 +79,20 @@ def test_neighbours_exact_or_bounded(spark, approximation):
                                                              sorted(exact, key=lambda t: t[-1])))
 
 
+def test_neighbours_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 32)
+    rng = np.random.default_rng(5)
+    x = np.unique(np.concatenate([rng.integers(0, 40, (500, 3)), rng.integers(0, 6, (100, 3)), [[900, 900, 900]]]), axis=0).astype(float)
+    vectors = spark.createDataFrame([(i, v.tolist(), 4) for i, v in enumerate(x)], "vid long, vec array<double>, needed long")
+    d = np.sqrt(((x[:, None] - x[None]) ** 2).sum(-1))
+    np.fill_diagonal(d, np.inf)
+    exact = {(i, int(j), rank) for i, row in enumerate(d) for rank, j in enumerate(np.argsort(row, kind="stable")[:4], 1)}
+    assert {(r.vid, r.nb_vid, r.nb_rank) for r in neighbours.distinct_vector_neighbours(vectors, 4, 3).collect()} == exact
+    near = {(r.vid, r.nb_rank): r.distance for r in neighbours.distinct_vector_neighbours(vectors, 4, 3, approximation=2.0).collect()}
+    assert len(near) == len(exact) and all(near[i, 4] <= 2 * np.sort(d[i])[3] for i in range(len(x)))
+    assert sum(near[i, k] <= np.sort(d[i])[3] for i in range(len(x)) for k in range(1, 5)) >= 0.9 * len(near)
+
+
 def test_smote_balances_and_interpolates(spark):
     rows = _rows(spark)
     out = neighbours.oversample_minority(rows).toPandas()
