@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from teamsheet.functions.scores import total_performance_score
 from teamsheet.operators.form import player_form_before_match
 from teamsheet.sources.schemas import SKILLS
+from teamsheet.streaming.sinks import stored
 
 MATCH = ["team_name", "match_date", "opponent"]
 #: Matches grow old: the number of them counts by its logarithm.
@@ -22,6 +23,18 @@ def best_roster_rows(roster: DataFrame) -> DataFrame:
     return roster.groupBy("team_name", F.col("name").alias("player_name")).agg(F.max(row).alias("_best")).select("team_name", "player_name", "_best.*")
 
 
+def with_roster_rows(form: DataFrame, roster: DataFrame) -> DataFrame:
+    """Each row of form with the best roster row of that team and player, nulls without one.
+
+    A player's roster rows of all teams are looked up at once, so form stays where its running sums put it.
+    """
+    best = best_roster_rows(roster.where("team_name IS NOT NULL"))
+    columns = [c for c in best.columns if c not in ("team_name", "player_name")]
+    teams = F.map_from_entries(F.collect_list(F.struct("team_name", F.struct(*columns)))).alias("_teams")
+    found = form.join(best.groupBy("player_name").agg(teams), "player_name", "left").withColumn("_best", F.col("_teams")[F.col("team_name")])
+    return found.select(*form.columns, "_best.*")
+
+
 def start_features(rows: DataFrame) -> Column:
     """What is known before the match: the player's form, whether there is any, and the roster skills (0 if unknown)."""
     known = [F.expr(c) for c in _FORM] + [(F.col("experience") > 0).cast("double"), F.col("power").isNotNull().cast("double")]
@@ -42,9 +55,12 @@ def selection_backtest(appearances: DataFrame, roster: DataFrame, since: str) ->
     with the highest total performance score (0 if not on the roster). Both take as many as really started, ties
     by name. Appearances without a player or entry time don't count. Repeated names count once and started if any
     row says so.
+
+    What is known before each match is worked out once and stored, as both learning and testing read it.
     """
     form = player_form_before_match(appearances).where("started IS NOT NULL")
-    rows = form.join(best_roster_rows(roster), ["team_name", "player_name"], "left").withColumn("features", start_features(form))
+    rows = stored(with_roster_rows(form, roster), "form-before-match")
+    rows = rows.withColumn("features", start_features(rows))
     later = F.col("match_date") >= F.lit(since).cast("date")
     training = rows.where(~later).select("features", F.col("started").cast("double").alias("label"))
     test = rows.where(later)

@@ -17,14 +17,15 @@ def player_form_before_match(appearances: DataFrame) -> DataFrame:
     Rows of the same day never count. Means skip nulls and are 0 when nothing is known; card rates divide the
     cards by all earlier rows.
 
-    Rows are first added up per player, team and day, so the running sums see at most one row for each day and
-    team, however often a name occurs. Appearances then pick their own day up by a join on all three.
+    Equal appearances are first added up, so the running sums see few rows however often a name occurs. Each
+    sum then stands for its own appearances, so they travel once to be counted and once to their player.
     """
     rows = appearances.where(F.col("player_name").isNotNull())
     key = ["player_name", "team_name", "match_date"]
     sums = [F.count(F.lit(1)).alias("rows")]
     sums += [F.sum(c).alias(c) for c in (*_MEANS, *_RATES)] + [F.count(c).alias(f"n_{c}") for c in _MEANS]
-    daily = rows.groupBy(*key).agg(*sums).withColumn("_day", F.datediff("match_date", F.lit("1970-01-01").cast("date")))
+    started = (F.lower(F.trim("entry_time")) == "start").alias("started")
+    daily = rows.groupBy(*key, "opponent", started).agg(*sums).withColumn("_day", F.datediff("match_date", F.lit("1970-01-01").cast("date")))
 
     def before(column: str, *group: str) -> Column:
         window = Window.partitionBy("player_name", *group).orderBy("_day").rangeBetween(Window.unboundedPreceding, -1)
@@ -33,11 +34,11 @@ def player_form_before_match(appearances: DataFrame) -> DataFrame:
     experience = before("rows")
     means = [F.coalesce(F.try_divide(before(c), before(f"n_{c}")), F.lit(0.0)).alias(name) for c, name in _MEANS.items()]
     rates = [F.coalesce(F.try_divide(before(c), experience), F.lit(0.0)).alias(name) for c, name in _RATES.items()]
-    form = daily.select(*key, experience.alias("experience"), before("rows", "team_name").alias("match_frequency"), *means, *rates)
-    return rows.join(form, key).select(
-        *key, "opponent", (F.lower(F.trim("entry_time")) == "start").alias("started"),
-        "experience", "match_frequency", *_MEANS.values(), *_RATES.values(),
+    form = daily.select(
+        *key, "opponent", "started", experience.alias("experience"), before("rows", "team_name").alias("match_frequency"), *means, *rates, "rows"
     )
+    copies = F.explode(F.array_repeat(F.lit(True), F.col("rows").cast("int"))).alias("_copy")
+    return form.where("team_name IS NOT NULL AND match_date IS NOT NULL").select("*", copies).drop("rows", "_copy")
 
 
 PLAYER_FORM_BEFORE_MATCH_SQL = """

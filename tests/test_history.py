@@ -46,6 +46,13 @@ def test_form_equals_a_plain_loop_and_ignores_later_matches(spark):
     assert sorted(earlier, key=str) == sorted((r for r in got if r.match_date <= cut), key=str)
 
 
+def test_form_is_moved_twice_at_most_and_keeps_every_copy(spark):
+    rows = _season(seed=2, n=60)
+    found = form.player_form_before_match(appearances(spark, rows * 3))
+    assert found.count() == 3 * sum(r[0] is not None for r in rows)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") <= 2
+
+
 def test_repair_counts_every_row_once_and_repeating_it_changes_nothing(spark):
     raw = appearances(spark, _season() * 2)
     names = roster(spark, [player("Reds", "Ann"), player("Blues", "Cy"), player("Blues", "BO"), player("Reds", "bo")])
