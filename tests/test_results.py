@@ -81,5 +81,8 @@ def test_match_records_are_compared_after_repair(spark):
     squad = roster(spark, [player("Reds", "Ann"), player("Reds", "Bo")])
     played = appearances(spark, [appearance("ann ", "reds", DAY, "Blues", goals=2)] * 3 + [appearance("Eve", "Reds", DAY, "Blues", goals=None), appearance("Bo", "Reds", DAY, "Greens", goals=None)])
     rows = [_match("Reds", "Blues", None, names="Ann, Bo", goals=3), _match("Reds", "Whites", None, names=None, goals=None)]
-    got = reconciliation.match_record_reconciliation(_history(spark, rows * 2), played, squad).collect()
+    found = reconciliation.match_record_reconciliation(_history(spark, rows * 2), played, squad)
+    got = found.collect()
     assert sorted(tuple(r)[2:] for r in got) == [("Blues", 1, 2, 3, 2, 2, 2, 1), ("Greens", 0, 1, None, None, 0, 1, 0), ("Whites", 1, 0, None, None, 0, 0, 0)]
+    # The counts read the repaired feed as stored; only the repair itself reads the raw feed, which has this column.
+    assert "minutes_played" not in found._jdf.queryExecution().executedPlan().toString()
