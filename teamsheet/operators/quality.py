@@ -2,17 +2,43 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+#: Whole rows that one task compares, about. Its memory follows from this, not from the size of the table.
+ROWS_PER_TASK = 500_000
+
+
+def _combined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For ``mapInArrow``: the distinct rows of each batch with their number of copies."""
+    for batch in batches:
+        names = batch.schema.names
+        counted = pa.Table.from_batches([batch]).group_by(names).aggregate([([], "count_all")])
+        yield from counted.select([*names, "count_all"]).rename_columns([*names, "_copies"]).to_batches()
+
+
+def row_copies(df: DataFrame) -> DataFrame:
+    """Every distinct row with its number of copies in ``_copies``.
+
+    Copies are combined batch by batch before the shuffle, so a row repeated very often does not burden one task, and
+    no task has to keep all the distinct rows of its share of a large file.
+    """
+    tasks = max(1, -(-df.count() // ROWS_PER_TASK))
+    schema = T.StructType([*df.schema.fields, T.StructField("_copies", T.LongType())])
+    combined = df.mapInArrow(_combined, schema).repartition(tasks, *df.columns)
+    return combined.groupBy(*df.columns).agg(F.sum("_copies").alias("_copies"))
 
 
 def column_profile(table_name: str, df: DataFrame) -> DataFrame:
     """Row count, nulls, distinct non-null values and repeated rows for every column of a table, 0 if it has no rows.
 
     Values are unpivoted to (column, value) pairs and reduced to distinct pairs
-    with map-side combining; whole-row repeats come from one grouping by all
-    columns. Both are plain aggregations, so no column or key is gathered in
-    one task.
+    with map-side combining; whole-row repeats come from :func:`row_copies`. No
+    column or key is gathered in one task.
     """
     cols = df.columns
     pairs = df.select(
@@ -27,8 +53,7 @@ def column_profile(table_name: str, df: DataFrame) -> DataFrame:
         F.count("value").cast("bigint").alias("distinct_count"),
     )
     whole = (
-        df.groupBy(*cols)
-        .agg(F.count(F.lit(1)).alias("_copies"))
+        row_copies(df)
         .agg(F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("bigint").alias("repeated_rows"))
         .withColumn("table_name", F.lit(table_name))
     )
