@@ -57,6 +57,14 @@ def test_reports_written_per_request_and_overwritten(spark, scratch):
     assert len(written) == 1
 
 
+def test_reports_are_written_by_several_tasks(spark, scratch):
+    texts = spark.createDataFrame([(D1, f"Team {i}", "text") for i in range(40)], "match_date date, team_name string, text string")
+    files.write_text_reports(texts.groupBy("match_date", "team_name").agg(F.first("text").alias("text")), scratch, ["match_date", "team_name"])
+    written = [f for _, _, fs in os.walk(scratch) for f in fs if f.endswith(".txt")]
+    assert len(written) == 40
+    assert len({f.split("-")[1] for f in written}) > 1
+
+
 def _stage(spark, df, src):
     df.coalesce(1).write.mode("append").parquet(src)
 
