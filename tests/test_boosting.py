@@ -36,3 +36,18 @@ def test_one_class_is_learned_as_certain(spark):
     rows = spark.createDataFrame([(1.0, [float(i)]) for i in range(5)], "label double, features array<double>")
     model = DrawnTrees(rounds=2).fit(rows.withColumn("features", array_to_vector("features")).checkpoint())
     assert model.transform(rows.withColumn("features", array_to_vector("features"))).where("prediction = 1").count() == 5
+
+
+def test_a_level_of_a_tree_costs_one_job(spark):
+    rng = np.random.default_rng(3)
+    made_up = [(float(v[0] * v[1] > 0), v.tolist()) for v in rng.normal(size=(400, 5))]
+    rows = spark.createDataFrame(made_up, "label double, features array<double>")
+    rows = rows.withColumn("features", array_to_vector("features")).coalesce(2).checkpoint()
+    context = spark.sparkContext
+    context.setJobGroup("drawn-trees", "fit")
+    try:
+        DrawnTrees(rounds=12, max_depth=3).fit(rows)
+        jobs = len(context.statusTracker().getJobIdsForGroup("drawn-trees"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 12 <= jobs <= 12 * 3 + 6
